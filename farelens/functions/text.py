@@ -9,12 +9,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-@F.pandas_udf("string")
-def nfc(values: pd.Series) -> pd.Series:
-    """Unicode NFC form of each value; Spark SQL has no built-in for it."""
+def _nfc_batch(values: pd.Series) -> pd.Series:
     return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
+def nfc(text: Column) -> Column:
+    """Unicode NFC form of each value, as an Arrow-batched pandas UDF
+    (Spark SQL has no built-in for it)."""
+    return F.pandas_udf(_nfc_batch, "string")(text)
+
+
 def normalize_mobile(raw: Column) -> Column:
     """Digits only, leading zeros removed; NULL when nothing is left."""
     digits = F.regexp_replace(F.regexp_replace(raw, r"[^0-9]", ""), r"^0+", "")

@@ -39,15 +39,25 @@ def _norm(v):
     if isinstance(v, datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, date):
-        return v
+        return datetime(v.year, v.month, v.day)
     if hasattr(v, "item"):
-        return v.item()
+        v = v.item()
+    if isinstance(v, float) and v.is_integer() and abs(v) < 2**53:
+        return int(v)
     return v
 
 
 def _rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     rows = [tuple(_norm(v) for v in row) for row in df[columns].astype(object).itertuples(index=False)]
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(rows, key=lambda r: tuple(_sort_key(x) for x in r))
+
+
+def _sort_key(x):
+    if x is None:
+        return (2, 0.0, "")
+    if isinstance(x, (int, float)) and not isinstance(x, bool):
+        return (0, round(float(x), 6), "")
+    return (1, 0.0, str(x))
 
 
 def _same(a, b, rel: float) -> bool:
