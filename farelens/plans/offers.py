@@ -153,3 +153,46 @@ def incentive_spend_by_city_day(spark: SparkSession, base_dir: str) -> DataFrame
         F.count_distinct("broadcast_booking_id").alias("offers"),
         F.coalesce(F.sum("incentive_amount"), F.lit(0)).cast("decimal(22,2)").alias("incentive_total"),
     )
+
+
+def top_drivers_by_opens_per_city(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """In every city, the ``n`` drivers who opened the most distinct bookings
+    (ties to the smaller driver id).
+
+    Open events are reduced to distinct (booking, driver) pairs before the
+    join with bookings, and the ranking window sees one row per driver.
+    """
+    tables = Tables(spark, base_dir)
+    opens = tables.booking_impression.where(
+        (F.col("event_name") == "booking_details_open") & F.col("driver_id").isNotNull()
+    ).select("booking_id", "driver_id").distinct()
+    per_driver = opens.join(tables.app_booking.select("booking_id", "city_id"), "booking_id").groupBy(
+        "city_id", "driver_id").agg(F.count(F.lit(1)).alias("bookings_opened"))
+    rank = F.row_number().over(
+        Window.partitionBy("city_id").orderBy(F.col("bookings_opened").desc(), F.col("driver_id").asc()))
+    return per_driver.withColumn("rank", rank.cast("int")).where(F.col("rank") <= n).select(
+        "city_id", "rank", "driver_id", "bookings_opened")
+
+
+def pf_shown_vs_logged_fare(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per fare-added booking with events: the largest fare logged on the
+    booking, the largest numeric fare drivers were shown, and whether they
+    differ."""
+    from farelens.functions.fares import leading_integer
+    from farelens.functions.metadata import parse_meta
+
+    tables = Tables(spark, base_dir)
+    logged = tables.app_bookingmodificationlog.where(F.col("action") == "optional_fare").groupBy(
+        F.col("booking_id").alias("id")).agg(F.max(leading_integer(F.col("new_value"))).alias("logged_max"))
+    codes = tables.app_booking.select("id", "booking_id").join(logged, "id")
+    meta = parse_meta(F.col("meta_data"))
+    pf = F.try_variant_get(meta, "$.pf", "variant")
+    kind = F.schema_of_variant(pf)
+    numeric = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
+    is_object = F.coalesce(F.schema_of_variant(meta).startswith("OBJECT"), F.lit(False))
+    shown = F.when(is_object & numeric, F.try_variant_get(meta, "$.pf", "double"))
+    per_code = documents(spark, base_dir).join(codes.select("booking_id"), "booking_id", "left_semi").groupBy(
+        "booking_id").agg(F.max(shown).alias("shown_max"))
+    out = per_code.join(codes, "booking_id")
+    mismatch = F.coalesce(F.col("shown_max") != F.col("logged_max").cast("double"), F.lit(False))
+    return out.select("booking_id", "logged_max", "shown_max", mismatch.alias("mismatch"))
