@@ -45,3 +45,27 @@ def local_date(ts: Column, offset_minutes: int = 0) -> Column:
     """Calendar date of ``ts`` after shifting it by ``offset_minutes``."""
     shifted = shift_minutes(ts, offset_minutes) if offset_minutes else ts
     return F.to_date(shifted)
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp (BIGINT)."""
+    since = (ts - F.lit(_EPOCH).cast("timestamp_ntz")).cast("interval second")
+    return (since.cast("decimal(38,6)") * 1_000_000).cast("bigint")
+
+
+def as_instant(ts: Column) -> Column:
+    """The instant (TIMESTAMP) at which a UTC clock shows the zone-less ``ts``.
+
+    Streaming watermarks and windows need instants; UTC wall-clock values
+    map onto them one to one, whatever the session time zone.
+    """
+    return F.timestamp_micros(epoch_micros(ts))
+
+
+def as_wall_clock(instant: Column) -> Column:
+    """The zone-less UTC wall-clock time of an instant; inverse of ``as_instant``."""
+    micros = F.unix_micros(instant)
+    return F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(secs=(micros / 1_000_000).cast("decimal(18,6)"))
