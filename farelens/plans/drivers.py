@@ -60,14 +60,14 @@ def driver_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 30) -
     """Split each driver's activity into sessions separated by more than
     ``gap_minutes`` of silence (exactly the gap continues a session).
 
-    Sessions are found inside (driver, day) chunks first; a per-driver pass
-    over the chunk summaries (one row per active day) then decides whether
+    Sessions are found inside (driver, hour) chunks first; a per-driver pass
+    over the chunk summaries (one row per active hour) then decides whether
     each chunk's first event continues the previous chunk's session and
-    numbers the sessions.  No step orders all of one driver's events in one
-    task.
+    numbers the sessions.  No step orders more than one hour of a driver's
+    events in one task, however active the driver.
     """
     gap = gap_minutes * 60.0
-    ev = _driver_events(spark, base_dir).withColumn("chunk", F.to_date("event_time"))
+    ev = _driver_events(spark, base_dir).withColumn("chunk", F.date_trunc("hour", "event_time"))
     in_chunk = Window.partitionBy("driver_id", "chunk").orderBy("event_time", "_id")
     prev = F.lag("event_time").over(in_chunk)
     marked = ev.withColumn("opens_in_chunk", prev.isNull() | (seconds_between(prev, F.col("event_time")) > gap))
@@ -76,8 +76,8 @@ def driver_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 30) -
     chunks = marked.groupBy("driver_id", "chunk").agg(
         F.min("event_time").alias("chunk_start"), F.max("event_time").alias("chunk_end"),
         F.count_if(F.col("opens_in_chunk")).alias("opens"))
-    by_day = Window.partitionBy("driver_id").orderBy("chunk")
-    prev_end = F.lag("chunk_end").over(by_day)
+    by_chunk = Window.partitionBy("driver_id").orderBy("chunk")
+    prev_end = F.lag("chunk_end").over(by_chunk)
     chunks = chunks.withColumn(
         "continues", prev_end.isNotNull() & (seconds_between(prev_end, F.col("chunk_start")) <= gap))
     # Sessions that began in earlier chunks: their openings minus the
@@ -85,7 +85,7 @@ def driver_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 30) -
     started = F.col("opens") - F.col("continues").cast("int")
     chunks = chunks.withColumn(
         "sessions_before",
-        F.coalesce(F.sum(started).over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        F.coalesce(F.sum(started).over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
 
     numbered = marked.join(chunks.select("driver_id", "chunk", "continues", "sessions_before"),
                            ["driver_id", "chunk"])
