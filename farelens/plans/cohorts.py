@@ -56,3 +56,42 @@ def cohort_comparison_summary(spark: SparkSession, base_dir: str, params: FarePa
         "opening_pairs",
         F.when(F.col("booking_drivers") > 0, F.col("opening_pairs") / F.col("booking_drivers")).alias("open_share"),
     )
+
+
+def booking_cohort_daily_trend(spark: SparkSession, base_dir: str, params: FareParams | None = None) -> DataFrame:
+    """Per local pickup day and cohort (``broadcast`` / ``non_broadcast``):
+    bookings with labelled events, those with a 'before' and an 'after'
+    event, and the drivers and openers of each phase.
+
+    It follows the two cohorts day by day across the run's range.  Summed
+    over the days, the non-broadcast bookings give the run's stage counts
+    4 to 6 and the drivers before the fare give the driver totals of the two
+    'before' reports.  Work is reduced to one row per booking before the
+    join with its pickup day, so the final grouping sees bookings, not events.
+    """
+    params = params or FareParams()
+    tables = Tables(spark, base_dir)
+    facts = fare_facts(tables, params)
+    events = weighted_events(tables, params, facts)
+    pairs = events.groupBy("booking_id", "is_broadcast", "category", "driver_id").agg(
+        F.max(F.col("event_name") == DETAILS_OPEN).alias("opened"))
+    known = F.col("driver_id").isNotNull()
+    before, after = F.col("category") == BEFORE, F.col("category") == AFTER
+    per_booking = pairs.groupBy("booking_id", "is_broadcast").agg(
+        F.max(before).alias("has_before"),
+        F.max(after).alias("has_after"),
+        F.count_if(known & before).alias("drivers_before"),
+        F.count_if(known & after).alias("drivers_after"),
+        F.count_if(known & before & F.col("opened")).alias("openers_before"),
+        F.count_if(known & after & F.col("opened")).alias("openers_after"),
+    )
+    days = facts.select("booking_id", F.to_date("pickup_datetime").alias("pickup_date"))
+    cohort = F.when(F.col("is_broadcast"), "broadcast").otherwise("non_broadcast")
+    out = per_booking.join(days, "booking_id").groupBy("pickup_date", cohort.alias("cohort")).agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.count_if(F.col("has_before")).alias("bookings_with_before"),
+        F.count_if(F.col("has_after")).alias("bookings_with_after"),
+        *[F.sum(c).cast("bigint").alias(c) for c in
+          ("drivers_before", "drivers_after", "openers_before", "openers_after")],
+    )
+    return out
