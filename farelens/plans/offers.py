@@ -3,8 +3,9 @@ assignment outcome and incentive spend.
 
 Offers meet events on (booking code, driver).  Events are first reduced per
 (booking, driver) where only an existence or extreme is needed; the one
-as-of question (first event after each offer) is answered with a window over
-the union of offers and events, so no offer-by-event pairs are formed.
+as-of question (first event after each offer) is answered with windows over
+the union of offers and events, hour by hour, so no offer-by-event pairs are
+formed.
 """
 
 from __future__ import annotations
@@ -65,7 +66,15 @@ def booking_engagement_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 def offer_response_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each offer, the offered driver's first event on the booking at or
     after the offer (event times moved onto the booking clock), its name
-    (ties broken by the smallest document id) and the minutes it took."""
+    (ties broken by the smallest document id) and the minutes it took.
+
+    The as-of lookup runs in two levels so that no task orders more than an
+    hour of one (booking, driver) pair's events: inside each (booking,
+    driver, hour) chunk a backward walk over offers and events finds the
+    first event at or after each offer; an offer with none left in its hour
+    takes the first event of the pair's next active hour, found by a walk
+    over one summary row per active hour.
+    """
     tables = Tables(spark, base_dir)
     offers = _offers_with_code(tables).select(
         F.col("id"), "booking_id", "driver_id", "created_at", "code")
@@ -73,24 +82,46 @@ def offer_response_latency(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("driver_id").isNotNull() & F.col("event_time").isNotNull()
     ).select(
         F.col("booking_id").alias("code"), "driver_id",
-        shift_minutes(F.col("event_time"), CLOCK_OFFSET_MINUTES).alias("at"), "_id", "event_name")
-    stream = offers.select(
-        "code", "driver_id", F.col("created_at").alias("at"), F.lit(0).alias("kind"),
-        F.lit(None).cast("string").alias("_id"), F.col("id").alias("offer_id"),
-        F.lit(None).cast("struct<at:timestamp_ntz,event_name:string>").alias("event"),
-    ).where(F.col("driver_id").isNotNull() & F.col("code").isNotNull()).unionByName(events.select(
-        "code", "driver_id", "at", F.lit(1).alias("kind"), "_id", F.lit(None).cast("bigint").alias("offer_id"),
-        F.struct("at", "event_name").alias("event"),
+        shift_minutes(F.col("event_time"), CLOCK_OFFSET_MINUTES).alias("at"), "_id", "event_name",
+    ).withColumn("chunk", F.date_trunc("hour", "at"))
+    offered = offers.where(F.col("driver_id").isNotNull() & F.col("code").isNotNull()).select(
+        "code", "driver_id", F.col("created_at").alias("at"), F.col("id").alias("offer_id"),
+    ).withColumn("chunk", F.date_trunc("hour", "at"))
+    event_type = "struct<at:timestamp_ntz,_id:string,event_name:string>"
+
+    stream = offered.select(
+        "code", "driver_id", "chunk", "at", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("_id"),
+        "offer_id", F.lit(None).cast(event_type).alias("event"),
+    ).unionByName(events.select(
+        "code", "driver_id", "chunk", "at", F.lit(1).alias("kind"), "_id",
+        F.lit(None).cast("bigint").alias("offer_id"), F.struct("at", "_id", "event_name").alias("event"),
     ))
-    # Walk each (booking, driver) backwards in time with a running frame: the
-    # last event seen before reaching an offer is its first event at or
-    # after it.  Offers sort before events at the same instant, and among
-    # events at one instant the smallest document id comes first.
-    backwards = Window.partitionBy("code", "driver_id").orderBy(
+    # Walk each chunk backwards in time with a running frame: the last event
+    # seen before reaching an offer is its first event at or after it.
+    # Offers sort before events at the same instant, and among events at one
+    # instant the smallest document id comes first.
+    backwards = Window.partitionBy("code", "driver_id", "chunk").orderBy(
         F.col("at").desc(), F.col("kind").desc(), F.col("_id").desc_nulls_last()
     ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    firsts = stream.withColumn("next_event", F.last("event", ignorenulls=True).over(backwards)).where(
-        F.col("kind") == 0).select(F.col("offer_id").alias("id"), "next_event")
+    in_chunk = stream.withColumn("next_event", F.last("event", ignorenulls=True).over(backwards)).where(
+        F.col("kind") == 0).select("offer_id", "code", "driver_id", "chunk", "next_event")
+
+    # The first event of each active hour, and the hours that still need a
+    # later one; walking hours backwards, an hour's own events come after
+    # its markers, so a marker only sees later hours.
+    hour_firsts = events.groupBy("code", "driver_id", "chunk").agg(
+        F.min(F.struct("at", "_id", "event_name")).alias("event"))
+    pending = in_chunk.where(F.col("next_event").isNull()).select("code", "driver_id", "chunk").distinct()
+    hours = pending.select("code", "driver_id", "chunk", F.lit(0).alias("kind"),
+                           F.lit(None).cast(event_type).alias("event")).unionByName(
+        hour_firsts.select("code", "driver_id", "chunk", F.lit(1).alias("kind"), "event"))
+    later = Window.partitionBy("code", "driver_id").orderBy(F.col("chunk").desc(), F.col("kind").asc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    next_hour = hours.withColumn("later_event", F.last("event", ignorenulls=True).over(later)).where(
+        F.col("kind") == 0).select("code", "driver_id", "chunk", "later_event")
+
+    firsts = in_chunk.join(next_hour, ["code", "driver_id", "chunk"], "left").select(
+        F.col("offer_id").alias("id"), F.coalesce("next_event", "later_event").alias("next_event"))
     out = offers.join(firsts, "id", "left")
     return out.select(
         "id", "booking_id", "driver_id", "created_at",
