@@ -55,11 +55,28 @@ def selected_bookings(booking: DataFrame, params: FareParams) -> DataFrame:
     )
 
 
-def fare_facts(tables: Tables, params: FareParams) -> DataFrame:
-    """One row of facts per qualifying booking; see the module docstring."""
-    bookings = selected_bookings(tables.app_booking, params).join(
+def _fare_bookings(tables: Tables, params: FareParams) -> DataFrame:
+    """Selected bookings joined with their reduced fare changes."""
+    return selected_bookings(tables.app_booking, params).join(
         fare_changes(tables.app_bookingmodificationlog, params), "id"
     )
+
+
+def fare_keys(tables: Tables, params: FareParams) -> DataFrame:
+    """What the event jobs need of the facts, without the child tables: per
+    qualifying booking its public code (``booking_id``), status, pickup time
+    and first fare addition, one row per booking.
+
+    The same bookings as ``fare_facts``; joining the events with this instead
+    of the facts keeps the child and account tables out of the event plans.
+    """
+    return _fare_bookings(tables, params).select(
+        "booking_id", "status", "pickup_datetime", "pickup_fare_additions")
+
+
+def fare_facts(tables: Tables, params: FareParams) -> DataFrame:
+    """One row of facts per qualifying booking; see the module docstring."""
+    bookings = _fare_bookings(tables, params)
     keys = bookings.select(F.col("id").alias("booking_id"))
 
     def child(df: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.params import DETAILS_OPEN, FareParams
-from farelens.plans.bookings import fare_facts
+from farelens.plans.bookings import fare_keys
 from farelens.plans.events import AFTER, BEFORE, weighted_events
 from farelens.sources.tables import Tables
 
@@ -20,7 +20,7 @@ def _driver_phases(spark: SparkSession, base_dir: str, params: FareParams | None
     """One row per (booking, cohort, phase, driver) with whether it opened."""
     params = params or FareParams()
     tables = Tables(spark, base_dir)
-    events = weighted_events(tables, params, fare_facts(tables, params))
+    events = weighted_events(tables, params, fare_keys(tables, params))
     return events.groupBy("booking_id", "is_broadcast", "category", "driver_id").agg(
         F.max(F.col("event_name") == DETAILS_OPEN).alias("opened"))
 
@@ -71,7 +71,7 @@ def booking_cohort_daily_trend(spark: SparkSession, base_dir: str, params: FareP
     """
     params = params or FareParams()
     tables = Tables(spark, base_dir)
-    facts = fare_facts(tables, params)
+    facts = fare_keys(tables, params)
     events = weighted_events(tables, params, facts)
     pairs = events.groupBy("booking_id", "is_broadcast", "category", "driver_id").agg(
         F.max(F.col("event_name") == DETAILS_OPEN).alias("opened"))

@@ -20,7 +20,7 @@ from farelens.functions.clock import shift_minutes
 from farelens.functions.metadata import is_json_object, key_number, parse_meta
 from farelens.operators.dedup import one_row_per_document
 from farelens.params import DETAILS_OPEN, IMPRESSION, FareParams
-from farelens.plans.bookings import fare_facts
+from farelens.plans.bookings import fare_keys
 from farelens.sources.tables import Tables
 
 BEFORE = "before_adding"
@@ -76,9 +76,15 @@ def _eligibility(pf_elg: Column) -> Column:
 
 
 def _events_with_meta(tables: Tables, facts: DataFrame) -> DataFrame:
-    """Extract rows with metadata, carrying the booking's first addition time."""
-    extract = event_extract(tables, facts).where(F.col("meta_data").isNotNull())
-    return extract.join(facts.select("booking_id", "pickup_fare_additions"), "booking_id")
+    """Extract rows with metadata, carrying the booking's first addition time.
+
+    One inner join with the bookings (one row each) both restricts the events
+    and adds the time; repeated deliveries are identical, so filtering
+    before the deduplication keeps the same documents.
+    """
+    events = tables.booking_impression.select(*EXTRACT_COLUMNS).where(F.col("meta_data").isNotNull())
+    keyed = events.join(facts.select("booking_id", "pickup_fare_additions"), "booking_id")
+    return one_row_per_document(keyed)
 
 
 def _broadcast_flags(matched: DataFrame) -> DataFrame:
@@ -110,7 +116,7 @@ def labelled(tables: Tables, params: FareParams, facts: DataFrame | None = None)
     Each event appears once per matching offer-and-incentive row, or once
     with NULL offer columns when no offer matches.
     """
-    facts = fare_facts(tables, params) if facts is None else facts
+    facts = fare_keys(tables, params) if facts is None else facts
     events = _events_with_meta(tables, facts)
     offers = offer_rows(tables, facts)
     matched = _match(events, offers).withColumn("matched", F.col("booking_id_org").isNotNull())
@@ -167,7 +173,7 @@ def booking_event_extract(spark: SparkSession, base_dir: str, params: FareParams
     row per document, before any metadata filter or clock shift."""
     params = params or FareParams()
     tables = Tables(spark, base_dir)
-    return event_extract(tables, fare_facts(tables, params))
+    return event_extract(tables, fare_keys(tables, params))
 
 
 def labelled_events(spark: SparkSession, base_dir: str, params: FareParams | None = None) -> DataFrame:
@@ -185,7 +191,7 @@ def stage_counts(tables: Tables, params: FareParams) -> DataFrame:
     'before' / 'after' event; 7 broadcast bookings again; 8 broadcast bookings
     with JSON-object metadata and status 5.
     """
-    facts = fare_facts(tables, params)
+    facts = fare_keys(tables, params)
     weighted = weighted_events_unfiltered(tables, params, facts)
     is_obj = is_json_object(F.col("meta_data"))
     meta = parse_meta(F.col("meta_data"))

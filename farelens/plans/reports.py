@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from farelens.functions.classify import BOTH, NONE, ONLY_DETAILS_OPEN, ONLY_IMPRESSION
 from farelens.functions.clock import format_seconds, round_half_even_2
 from farelens.params import DETAILS_OPEN, IMPRESSION, FareParams
-from farelens.plans.bookings import fare_facts
+from farelens.plans.bookings import fare_facts, fare_keys
 from farelens.plans.events import AFTER, BEFORE, driver_engagement, weighted_events
 from farelens.sources.tables import Tables
 
@@ -142,9 +142,8 @@ def build_report(engagement: DataFrame, context: DataFrame, spec: ReportSpec, pa
 
 def engagement_inputs(tables: Tables, params: FareParams) -> tuple[DataFrame, DataFrame]:
     """The per-driver engagement table and the booking context of one run."""
-    facts = fare_facts(tables, params)
-    engagement = driver_engagement(weighted_events(tables, params, facts), params)
-    return engagement, booking_context(facts)
+    engagement = driver_engagement(weighted_events(tables, params, fare_keys(tables, params)), params)
+    return engagement, booking_context(fare_facts(tables, params))
 
 
 def _report(spark: SparkSession, base_dir: str, spec: ReportSpec, params: FareParams | None) -> DataFrame:
