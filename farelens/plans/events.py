@@ -12,7 +12,7 @@ ties and NULLs included, is *after*.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens.functions.classify import classify_contains, classify_exact
@@ -92,22 +92,23 @@ def _broadcast_flags(matched: DataFrame) -> DataFrame:
     return matched.groupBy("booking_id").agg(F.max(F.col("matched")).alias("is_broadcast"))
 
 
-def _labels(df: DataFrame, params: FareParams) -> DataFrame:
-    """Keep JSON-object metadata; add pf, pf_elg, shifted time, phase and eligibility."""
+def _label_columns(df: DataFrame, params: FareParams) -> DataFrame:
+    """Add pf, pf_elg, shifted time, phase and eligibility to every row."""
     meta = parse_meta(F.col("meta_data"))
     shifted = shift_minutes(F.col("event_time"), params.clock_offset_minutes)
-    return (
-        df.where(is_json_object(F.col("meta_data")))
-        .withColumns({
-            "event_time": shifted,
-            "pf": key_number(meta, "pf", 0.0),
-            "pf_elg": key_number(meta, "pf_elg", -1.0),
-        })
-        .withColumns({
-            "category": _phase(F.col("pickup_fare_additions"), F.col("event_time"), F.col("pf")),
-            "pf_elg_category": _eligibility(F.col("pf_elg")),
-        })
-    )
+    return df.withColumns({
+        "event_time": shifted,
+        "pf": key_number(meta, "pf", 0.0),
+        "pf_elg": key_number(meta, "pf_elg", -1.0),
+    }).withColumns({
+        "category": _phase(F.col("pickup_fare_additions"), F.col("event_time"), F.col("pf")),
+        "pf_elg_category": _eligibility(F.col("pf_elg")),
+    })
+
+
+def _labels(df: DataFrame, params: FareParams) -> DataFrame:
+    """Keep JSON-object metadata; add pf, pf_elg, shifted time, phase and eligibility."""
+    return _label_columns(df.where(is_json_object(F.col("meta_data"))), params)
 
 
 def labelled(tables: Tables, params: FareParams, facts: DataFrame | None = None) -> DataFrame:
@@ -140,27 +141,43 @@ def weighted_events(tables: Tables, params: FareParams, facts: DataFrame) -> Dat
     return _labels(flagged, params).withColumn("weight", F.coalesce(F.col("offers"), F.lit(1)).cast("bigint"))
 
 
-def driver_engagement(weighted: DataFrame, params: FareParams) -> DataFrame:
+def driver_engagement(tables: Tables, params: FareParams, facts: DataFrame) -> DataFrame:
     """One row per (booking, cohort, phase, eligibility group, driver).
 
     The eligibility group is NULL for 'before' rows, whose reports do not
     split by it.  A NULL driver forms its own group so its events still
     count.  Per-name counts are weighted (offer fan-out); the class inputs
     count each event once.
+
+    The events are read and shuffled once: rows are first reduced per
+    (booking, phase, group, driver), with rows whose metadata is not a JSON
+    object kept in a group of their own because they still decide the
+    broadcast flag.  The flag is then the largest ``matched`` over a
+    booking's reduced rows, a window whose size is bounded by the booking's
+    drivers rather than its events, and the partitioning by booking carries
+    over to the reports' grouping.
     """
+    events = _events_with_meta(tables, facts)
+    offers = offer_rows(tables, facts)
+    per_driver = offers.groupBy("code", "offer_driver_id").agg(F.count(F.lit(1)).alias("offers"))
+    rows = _label_columns(_match(events, per_driver), params)
+    is_object = is_json_object(F.col("meta_data"))
     name = F.col("event_name")
-    group = F.when(F.col("category") == AFTER, F.col("pf_elg_category"))
-    counts = [
-        F.sum(F.when(name == n, F.col("weight")).otherwise(0)).alias(f"n__{n}") for n in params.event_names
-    ]
-    return weighted.groupBy(
-        "booking_id", "is_broadcast", "category", group.alias("pf_elg_category"), "driver_id"
+    weight = F.coalesce(F.col("offers"), F.lit(1)).cast("bigint")
+    category = F.when(is_object, F.col("category"))
+    group = F.when(is_object & (F.col("category") == AFTER), F.col("pf_elg_category"))
+    counts = [F.sum(F.when(name == n, weight).otherwise(0)).alias(f"n__{n}") for n in params.event_names]
+    reduced = rows.groupBy(
+        "booking_id", category.alias("category"), group.alias("pf_elg_category"), "driver_id"
     ).agg(
         *counts,
         F.count_if(name == IMPRESSION).alias("impressions"),
         F.count_if(name == DETAILS_OPEN).alias("opens"),
         F.count(F.lit(1)).alias("rows"),
-    ).withColumns({
+        F.max(F.col("offers").isNotNull()).alias("matched"),
+    )
+    flagged = reduced.withColumn("is_broadcast", F.max("matched").over(Window.partitionBy("booking_id")))
+    return flagged.where(F.col("category").isNotNull()).drop("matched").withColumns({
         "exact_class": F.when(F.col("driver_id").isNotNull(),
                               classify_exact(F.col("impressions"), F.col("opens"), F.col("rows"))),
         "contains_class": F.when(F.col("driver_id").isNotNull(),

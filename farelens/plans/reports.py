@@ -26,7 +26,7 @@ from farelens.functions.classify import BOTH, NONE, ONLY_DETAILS_OPEN, ONLY_IMPR
 from farelens.functions.clock import format_seconds, round_half_even_2
 from farelens.params import DETAILS_OPEN, IMPRESSION, FareParams
 from farelens.plans.bookings import fare_facts, fare_keys
-from farelens.plans.events import AFTER, BEFORE, driver_engagement, weighted_events
+from farelens.plans.events import AFTER, BEFORE, driver_engagement
 from farelens.sources.tables import Tables
 
 
@@ -142,7 +142,7 @@ def build_report(engagement: DataFrame, context: DataFrame, spec: ReportSpec, pa
 
 def engagement_inputs(tables: Tables, params: FareParams) -> tuple[DataFrame, DataFrame]:
     """The per-driver engagement table and the booking context of one run."""
-    engagement = driver_engagement(weighted_events(tables, params, fare_keys(tables, params)), params)
+    engagement = driver_engagement(tables, params, fare_keys(tables, params))
     return engagement, booking_context(fare_facts(tables, params))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from farelens.params import FareParams
 from farelens.plans.bookings import fare_facts
-from farelens.plans.events import driver_engagement, event_extract, weighted_events
+from farelens.plans.events import driver_engagement, event_extract
 from farelens.plans.reports import REPORTS, booking_context, build_report, report_file_name
 from farelens.session import cut_lineage, scratch_path
 from farelens.sources.sinks import write_csv
@@ -34,7 +34,7 @@ def run_outputs(spark: SparkSession, base_dir: str, output_dir: str, params: Far
     facts = cut_lineage(fare_facts(tables, params))
     out = output_dir.rstrip("/")
     written = [("event_extract", write_csv(event_extract(tables, facts), f"{out}/{EVENT_EXTRACT_FILE}", ("_id",)))]
-    engagement = cut_lineage(driver_engagement(weighted_events(tables, params, facts), params))
+    engagement = cut_lineage(driver_engagement(tables, params, facts))
     context = booking_context(facts)
     for spec in REPORTS:
         report = build_report(engagement, context, spec, params)
