@@ -146,14 +146,47 @@ def ingest_booking_impression(spark: SparkSession, base_dir: str, table_dir: str
     return spark.read.parquet(table_dir).select(*columns)
 
 
+def with_occurrence(events: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Number the rows of each document 1, 2, ... in receive order.
+
+    Copies received at the same instant are interchangeable, so their order
+    among themselves is free.  A large group of such copies is split into
+    buckets of about ``rows_per_bucket`` rows and numbered inside each
+    bucket; a per-document running count over one summary row per (receive
+    time, bucket) then offsets each bucket.  No task numbers more than one
+    bucket, however often a document was delivered.
+
+    A row's bucket is a hash of its position in the input, taken before any
+    shuffle, so a recomputed task puts every row in the same bucket again.
+    """
+    same_time = ["_id", "received_at"]
+    placed = events.withColumn("__row", F.monotonically_increasing_id())
+    ties = events.groupBy(*same_time).agg(F.count(F.lit(1)).alias("tie_rows"))
+    buckets = F.greatest(F.lit(1), F.ceil(F.col("tie_rows") / F.lit(rows_per_bucket))).cast("bigint")
+    cond = (placed["_id"] == ties["_id"]) & placed["received_at"].eqNullSafe(ties["received_at"])
+    salted = placed.join(ties, cond).select(
+        *[placed[c] for c in events.columns], F.pmod(F.xxhash64(placed["__row"]), buckets).cast("int").alias("bucket"))
+    in_bucket = F.row_number().over(Window.partitionBy(*same_time, "bucket").orderBy("_id"))
+    numbered = salted.withColumn("local", in_bucket)
+    sizes = salted.groupBy(*same_time, "bucket").agg(F.count(F.lit(1)).alias("bucket_rows"))
+    earlier = Window.partitionBy("_id").orderBy(F.col("received_at").asc_nulls_first(), "bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        F.col("_id").alias("o_id"), F.col("received_at").alias("o_received_at"), F.col("bucket").alias("o_bucket"),
+        F.coalesce(F.sum("bucket_rows").over(earlier), F.lit(0)).alias("offset"))
+    cond = ((numbered["_id"] == offsets["o_id"]) & numbered["received_at"].eqNullSafe(offsets["o_received_at"])
+            & (numbered["bucket"] == offsets["o_bucket"]))
+    return numbered.join(offsets, cond).select(
+        *events.columns, (F.col("offset") + F.col("local")).cast("int").alias("occurrence"))
+
+
 def quarantine_reasons(events: DataFrame, bookings: DataFrame) -> DataFrame:
     """Every input row with its occurrence number and the first reason it
     cannot be used, or NULL when it can."""
     codes = bookings.select("booking_id").distinct().withColumn("known", F.lit(True))
-    occurrence = F.row_number().over(Window.partitionBy("_id").orderBy("received_at")).cast("int")
     meta = parse_meta(F.col("meta_data"))
     good_meta = F.coalesce(F.schema_of_variant(meta).startswith("OBJECT"), F.lit(False))
-    rows = events.join(codes, "booking_id", "left").withColumn("occurrence", occurrence)
+    rows = with_occurrence(events).join(codes, "booking_id", "left")
     reason = (
         F.when(F.col("occurrence") > 1, "duplicate")
         .when(F.col("known").isNull(), "unknown_booking")
