@@ -209,14 +209,16 @@ def stage_counts(tables: Tables, params: FareParams) -> DataFrame:
     with JSON-object metadata and status 5.
     """
     facts = fare_keys(tables, params)
-    weighted = weighted_events_unfiltered(tables, params, facts)
+    matched = _matched_events(tables, facts)
     is_obj = is_json_object(F.col("meta_data"))
     meta = parse_meta(F.col("meta_data"))
     phase = _phase(F.col("pickup_fare_additions"),
                    shift_minutes(F.col("event_time"), params.clock_offset_minutes),
                    key_number(meta, "pf", 0.0))
-    per_booking = weighted.groupBy("booking_id").agg(
-        F.max("is_broadcast").alias("broadcast"),
+    # Every flag is a per-booking maximum, so one grouping of the matched
+    # events gives them all, the broadcast flag included.
+    per_booking = matched.groupBy("booking_id").agg(
+        F.max("matched").alias("broadcast"),
         F.max(is_obj).alias("has_object"),
         F.max(is_obj & (phase == BEFORE)).alias("has_before"),
         F.max(is_obj & (phase == AFTER)).alias("has_after"),
@@ -236,13 +238,19 @@ def stage_counts(tables: Tables, params: FareParams) -> DataFrame:
     ])))
 
 
-def weighted_events_unfiltered(tables: Tables, params: FareParams, facts: DataFrame) -> DataFrame:
-    """Events with metadata and their booking's broadcast flag, before the
-    JSON-object filter."""
+def _matched_events(tables: Tables, facts: DataFrame) -> DataFrame:
+    """Events with metadata, each with its number of matching offer rows
+    (``offers``, NULL when none) and whether it matched (``matched``)."""
     events = _events_with_meta(tables, facts)
     offers = offer_rows(tables, facts)
     per_driver = offers.groupBy("code", "offer_driver_id").agg(F.count(F.lit(1)).alias("offers"))
-    matched = _match(events, per_driver).withColumn("matched", F.col("offers").isNotNull())
+    return _match(events, per_driver).withColumn("matched", F.col("offers").isNotNull())
+
+
+def weighted_events_unfiltered(tables: Tables, params: FareParams, facts: DataFrame) -> DataFrame:
+    """Events with metadata and their booking's broadcast flag, before the
+    JSON-object filter."""
+    matched = _matched_events(tables, facts)
     return matched.join(_broadcast_flags(matched), "booking_id")
 
 
