@@ -1,8 +1,9 @@
 """Cohort summaries over the labelled events: per booking before versus after
 the fare, and broadcast versus non-broadcast side by side.
 
-Both count distinct drivers, so they use the events without the offer
-fan-out (``weighted_events``): repeated offer rows never change a count.
+All count distinct drivers from the per-driver engagement rows of the
+reports, whose class inputs ignore the offer fan-out: repeated offer rows
+never change a count.
 """
 
 from __future__ import annotations
@@ -10,19 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.params import DETAILS_OPEN, FareParams
+from farelens.params import FareParams
 from farelens.plans.bookings import fare_keys
-from farelens.plans.events import AFTER, BEFORE, weighted_events
+from farelens.plans.events import AFTER, BEFORE, driver_engagement
 from farelens.sources.tables import Tables
 
 
 def _driver_phases(spark: SparkSession, base_dir: str, params: FareParams | None) -> DataFrame:
-    """One row per (booking, cohort, phase, driver) with whether it opened."""
+    """One row per (booking, cohort, phase, driver) with whether it opened.
+
+    Built from the reports' per-driver engagement rows, which read the
+    events once; the 'after' eligibility split is merged back per driver.
+    """
     params = params or FareParams()
     tables = Tables(spark, base_dir)
-    events = weighted_events(tables, params, fare_keys(tables, params))
-    return events.groupBy("booking_id", "is_broadcast", "category", "driver_id").agg(
-        F.max(F.col("event_name") == DETAILS_OPEN).alias("opened"))
+    engagement = driver_engagement(tables, params, fare_keys(tables, params))
+    return engagement.groupBy("booking_id", "is_broadcast", "category", "driver_id").agg(
+        F.max(F.col("opens") > 0).alias("opened"))
 
 
 def before_after_engagement_delta(spark: SparkSession, base_dir: str, params: FareParams | None = None) -> DataFrame:
@@ -70,11 +75,8 @@ def booking_cohort_daily_trend(spark: SparkSession, base_dir: str, params: FareP
     join with its pickup day, so the final grouping sees bookings, not events.
     """
     params = params or FareParams()
-    tables = Tables(spark, base_dir)
-    facts = fare_keys(tables, params)
-    events = weighted_events(tables, params, facts)
-    pairs = events.groupBy("booking_id", "is_broadcast", "category", "driver_id").agg(
-        F.max(F.col("event_name") == DETAILS_OPEN).alias("opened"))
+    facts = fare_keys(Tables(spark, base_dir), params)
+    pairs = _driver_phases(spark, base_dir, params)
     known = F.col("driver_id").isNotNull()
     before, after = F.col("category") == BEFORE, F.col("category") == AFTER
     per_booking = pairs.groupBy("booking_id", "is_broadcast").agg(
