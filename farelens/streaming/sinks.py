@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelens.plans.lake import current_version, publish
+from farelens.sources.sinks import write_parquet
 
 
 def start_append(df: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True,
@@ -22,25 +24,60 @@ def start_append(df: DataFrame, table_dir: str, checkpoint_dir: str, available_n
     return writer.start()
 
 
-def upsert(batch: DataFrame, table_dir: str, keys: Sequence[str]) -> None:
+BUCKET = "__bucket"
+
+
+def _pointers(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """Live folder of each bucket of a keyed table (at most one row per bucket)."""
+    try:
+        rows = spark.read.parquet(f"{table_dir.rstrip('/')}/_buckets").collect()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return {}
+        raise
+    return {r.bucket: r.folder for r in rows}
+
+
+def read_keyed(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The live rows of a keyed table written by ``upsert``."""
+    folders = sorted(_pointers(spark, table_dir).values())
+    if not folders:
+        raise FileNotFoundError(f"no published buckets under {table_dir}")
+    return spark.read.parquet(*folders)
+
+
+def upsert(batch: DataFrame, table_dir: str, keys: Sequence[str], buckets: int = 64) -> None:
     """Replace the rows of ``keys`` present in ``batch`` (NULL keys match
-    NULL) and insert the new ones, publishing a new table version.
+    NULL) and insert the new ones.
 
-    Replaying a micro-batch after a failure writes the same rows again, so
-    the upsert is idempotent.
+    The table is split into ``buckets`` by a hash of the keys, and a batch
+    rewrites only the buckets it touches: their live rows are merged with the
+    batch and written as new bucket folders, then the pointer table names the
+    new folders.  A batch's cost follows the buckets it touches, not the
+    whole table.  Replaying a micro-batch after a failure writes the same
+    rows again, so the upsert is idempotent.
     """
     spark = batch.sparkSession
-    version = current_version(spark, table_dir)
-    if version is None:
-        merged = batch
-    else:
-        current = spark.read.parquet(version)
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    tagged = batch.withColumn(BUCKET, bucket)
+    touched = sorted(r[0] for r in tagged.select(BUCKET).distinct().collect())
+    if not touched:
+        return
+    pointers = _pointers(spark, table_dir)
+    live = [pointers[b] for b in touched if b in pointers]
+    merged = tagged
+    if live:
+        current = spark.read.parquet(*live).withColumn(BUCKET, bucket)
         cond = None
         for k in keys:
-            c = current[k].eqNullSafe(batch[k])
+            c = current[k].eqNullSafe(tagged[k])
             cond = c if cond is None else cond & c
-        merged = current.join(batch, cond, "left_anti").unionByName(batch)
-    publish(merged, table_dir)
+        merged = current.join(tagged, cond, "left_anti").unionByName(tagged)
+    folder = f"{table_dir.rstrip('/')}/v={uuid.uuid4().hex}"
+    write_parquet(merged, folder, (BUCKET,))
+    pointers.update({b: f"{folder}/{BUCKET}={b}" for b in touched})
+    table = spark.createDataFrame(sorted(pointers.items()), "bucket int, folder string").coalesce(1)
+    write_parquet(table, f"{table_dir.rstrip('/')}/_buckets")
 
 
 def start_upsert(df: DataFrame, table_dir: str, checkpoint_dir: str, keys: Sequence[str],
