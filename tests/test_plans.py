@@ -1,5 +1,5 @@
 """Physical plans: no Python in the core, no Cartesian products, filters and
-column pruning reach the parquet scans."""
+column pruning reach the parquet scans, and the reports read the events once."""
 
 from __future__ import annotations
 
@@ -35,3 +35,10 @@ def test_date_filter_and_pruning_reach_the_scan(spark, sf01):
         assert _read_fields(line) <= {"booking_id", "action", "new_value", "created_at"}
     assert any("new_value" in _read_fields(line) for line in log_scan)
     assert any("EqualTo(action,optional_fare)" in line for line in log_scan)
+
+
+def test_reports_read_the_events_once(spark, sf01):
+    for fn in (report_non_broadcast_before, report_broadcast_after):
+        plan = _plan(fn(spark, sf01))
+        scans = [line for line in plan.splitlines() if "FileScan" in line and "booking_impression.parquet" in line]
+        assert len(scans) == 1, (fn.__name__, len(scans))
