@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions.text import clean_name, normalize_mobile
+from farelens.operators.components import connected_components
 from farelens.params import DEFAULT_EXCLUDED_MOBILES
-from farelens.session import cut_lineage
 from farelens.sources.tables import Tables
 
 
@@ -40,37 +40,21 @@ def customer_name_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_identity_components(
     spark: SparkSession, base_dir: str, test_mobiles: tuple[str, ...] = DEFAULT_EXCLUDED_MOBILES,
-    max_rounds: int = 64,
 ) -> DataFrame:
     """Group accounts that share a normalised mobile, directly or through a
     chain; each account gets the smallest user id of its group.
 
-    Label propagation on the account-mobile graph: each round a mobile takes
-    the smallest label of its accounts and each account the smallest label of
-    its mobiles, until nothing changes.  Rounds grow with the longest chain,
-    not with the data; each round's labels are checkpointed so the lineage
-    stays short and a lost executor only repeats the current round.
+    Every account of a mobile is linked to the mobile's smallest one, so a much
+    shared number adds one link per account, and the links' connected components
+    are the groups.
     """
     bookings = Tables(spark, base_dir).app_booking
     mobile = normalize_mobile(F.col("customer_mobile"))
-    edges = bookings.select("user_id", mobile.alias("mobile")).where(
+    known = bookings.select("user_id", mobile.alias("mobile")).where(
         F.col("mobile").isNotNull() & ~F.col("mobile").isin(*test_mobiles)).distinct()
-    edges = cut_lineage(edges)
-    users = bookings.select("user_id").distinct()
-    labels = cut_lineage(users.withColumn("label", F.col("user_id")))
-    for _ in range(max_rounds):
-        by_mobile = edges.join(labels, "user_id").groupBy("mobile").agg(F.min("label").alias("mobile_label"))
-        proposed = edges.join(by_mobile, "mobile").groupBy("user_id").agg(F.min("mobile_label").alias("proposed"))
-        updated = labels.join(proposed, "user_id", "left").select(
-            "user_id", F.least("label", F.coalesce("proposed", "label")).alias("label"), "label",
-        ).toDF("user_id", "label", "old")
-        updated = cut_lineage(updated)
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.select("user_id", "label")
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "user_id", F.col("label").alias("component_id"), "component_size")
+    firsts = known.groupBy("mobile").agg(F.min("user_id").alias("first_user"))
+    groups = connected_components(known.join(firsts, "mobile"), "user_id", "first_user")
+    labels = bookings.select("user_id").distinct().join(groups, F.col("user_id") == F.col("node"), "left").select(
+        "user_id", F.coalesce("component", "user_id").alias("component_id"))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("user_id", "component_id", "component_size")
