@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +30,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 24
 ROWS_PER_BAND = 5
+CROWD = 32
 LONGS = T.ArrayType(T.LongType())
+WEIGHED = T.ArrayType(T.StructType([T.StructField("shingle", T.LongType()), T.StructField("weight", T.DoubleType())]))
 
 _CELL = np.uint64(0xD1342543DE82EF95)
 _DART = np.uint64(0x9E3779B97F4A7C15)
@@ -133,6 +135,17 @@ def text_shingles(texts: pa.Array) -> pa.Array:
     return _longs([np.sort(shingle_hashes(words[a:b], SHINGLE_WORDS)) for a, b in zip(first, first[1:])])
 
 
+@F.arrow_udf(WEIGHED)
+def weighed_shingles(texts: pa.Array) -> pa.Array:
+    """The distinct shingles of a text with their weights."""
+    words, first = word_hashes(texts)
+    sets = [shingle_weights(words[a:b]) for a, b in zip(first, first[1:])]
+    offsets = np.concatenate(([0], np.cumsum([len(s[0]) for s in sets]))).astype(np.int32)
+    flat = pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *[s[0] for s in sets]]).view(np.int64)),
+                                       pa.array(np.concatenate([np.zeros(0), *[s[1] for s in sets]]))], ["shingle", "weight"])
+    return pa.ListArray.from_arrays(pa.array(offsets), flat)
+
+
 @F.arrow_udf(T.DoubleType())
 def weighted_jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     """Exact weighted similarity of two texts' shingles."""
@@ -151,25 +164,74 @@ def weighted_jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.float64())
 
 
-def _similar(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) of text keys whose texts are similar enough.
+def _texts(wanted: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """``key`` and ``text`` of the wanted keys, read from one row of each."""
+    firsts = wanted.join(nodes, "key").select(F.col("key").alias("wanted"), F.col("place.id").alias("first"))
+    copies = rows.join(firsts, (F.col("key") == F.col("wanted")) & F.col("id").eqNullSafe(F.col("first")), "left_semi")
+    return copies.dropDuplicates(["key", "id"]).select("key", "text")
 
-    Only texts that occur in a pair are hashed again, one copy of each.
-    """
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(nodes, "key").select("key", F.col("place.id").alias("id"))
-    copies = rows.join(wanted.toDF("wanted", "first"), (F.col("key") == F.col("wanted")) & F.col("id").eqNullSafe(F.col("first")), "left_semi")
-    shingles = written(copies.dropDuplicates(["key", "id"]).select("key", text_shingles("text").alias("shingles")), "shingles")
+
+def _similar(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) of text keys whose texts are similar enough.  Only texts
+    that occur in a pair are hashed again, one copy of each."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    shingles = written(_texts(wanted, nodes, rows).select("key", text_shingles("text").alias("shingles")), "shingles")
     return (pairs.join(shingles.toDF("a", "left"), "a").join(shingles.toDF("b", "right"), "b")
             .filter(weighted_jaccard("left", "right") >= similarity).select("a", "b"))
 
 
+def _met(members: DataFrame, on: str, condition: Column | None = None) -> DataFrame:
+    """Pairs of members of different groups that meet on a value of ``on``;
+    ``condition`` compares the columns of ``x`` and ``y``."""
+    x, y = members.alias("x"), members.alias("y")
+    apart = (F.col(f"x.{on}") == F.col(f"y.{on}")) & (F.col("x.component") < F.col("y.component"))
+    return x.join(y, apart if condition is None else apart & condition).select(
+        F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
+
+
+def _rare_shingles(members: DataFrame, nodes: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """Each text's rarest shingles, up to just over ``1 - similarity`` of its
+    weight, as ``key, shingle, before, total, own``: the weight of the text's
+    still rarer shingles, of all, and of those that no other text has.
+
+    Texts as similar as that share at least one of them: otherwise all they
+    share would weigh less than ``similarity`` of either.
+    """
+    texts = _texts(members, nodes, rows)
+    sets = written(texts.select("key", F.explode(weighed_shingles("text")).alias("s")).select("key", "s.*"), "rare")
+    text, order = Window.partitionBy("key"), Window.partitionBy("key").orderBy("texts", "shingle")
+    running = sets.join(sets.groupBy("shingle").agg(F.count("*").alias("texts")), "shingle").select(
+        "*", (F.sum("weight").over(order) - F.col("weight")).alias("before"), F.sum("weight").over(text).alias("total"),
+        F.sum(F.when(F.col("texts") == 1, F.col("weight")).otherwise(0.0)).over(text).alias("own"))
+    return running.filter((F.col("before") <= (1 - similarity) * F.col("total") + 1e-9) & (F.col("texts") > 1)).select(
+        "key", "shingle", "before", "total", "own")
+
+
+def _may_reach(similarity: float) -> Column:
+    """Whether two texts whose first shared shingle this is can be similar
+    enough: they share at most what comes from there on."""
+    shared = F.least(F.col("x.total") - F.col("x.before"), F.col("y.total") - F.col("y.before"))
+    return shared + 1e-9 >= similarity * (F.col("x.total") + F.col("y.total") - shared)
+
+
+def _centres(rare: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of each text with the most typical text that has one of its rare
+    shingles, which is the one with the least weight of its own."""
+    typical = rare.groupBy("shingle").agg(F.min(F.struct((F.col("own") / F.col("total")).alias("share"), "key", "before", "total")).alias("y"))
+    met = rare.alias("x").join(typical.select("shingle", "y.*").alias("y"), "shingle")
+    return met.filter((F.col("x.key") != F.col("y.key")) & _may_reach(similarity)).select(
+        F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
+
+
 def _groups(rows: DataFrame, similarity: float) -> DataFrame:
     """Per distinct text: ``key``, ``place`` (its first row), and the group's
     ``first`` place and ``size`` in rows.
 
-    Links are found in two passes so that no group of copies is paired out: in
-    every bucket all members are compared with its smallest, and then only
-    members that still lie in different groups are compared with each other.
+    No group of copies is paired out.  In every bucket all members are compared
+    with its smallest, in crowded buckets also with the most typical texts that
+    share a rare shingle with them.  Only members that still lie in different
+    groups are then compared with each other, in crowded buckets if they share a
+    rare shingle early enough, which loses no link.
     """
     place = F.struct(F.col("id").isNull().alias("none"), F.col("id").alias("id"))
     nodes = written(rows.select("key", place.alias("place"), band_hashes(F.col("text")).alias("bands")).groupBy("key").agg(
@@ -182,15 +244,21 @@ def _groups(rows: DataFrame, similarity: float) -> DataFrame:
     links = written(_similar(tried, nodes, rows, similarity), "links")
     joined = connected_components(links, "a", "b")
 
-    placed = buckets.join(joined, F.col("key") == F.col("node"), "left").select(
-        "bucket", "key", F.coalesce("component", "key").alias("component"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
-    apart = written(placed.join(mixed, "bucket", "left_semi"), "apart")
-    rest = (apart.join(apart.toDF("bucket", "key2", "component2"), "bucket").filter("component < component2")
-            .select(F.least("key", "key2").alias("a"), F.greatest("key", "key2").alias("b")).distinct()
-            .join(tried, ["a", "b"], "left_anti"))
-    more = written(_similar(written(rest, "pairs"), nodes, rows, similarity), "links")
-    joined = connected_components(links.union(more), "a", "b")
+    def placed(members: DataFrame, groups: DataFrame) -> DataFrame:
+        return members.join(groups, F.col("key") == F.col("node"), "left").withColumn("component", F.coalesce("component", "key")).drop("node")
+
+    mixed = placed(buckets.select("bucket", "key"), joined).groupBy("bucket").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("members")).filter("x <> y")
+    apart = written(buckets.select("bucket", "key").join(mixed.select("bucket", "members"), "bucket"), "apart")
+    rare = written(_rare_shingles(apart.filter(F.col("members") > CROWD).select("key").distinct(), nodes, rows, similarity), "rare")
+    central = written(_centres(rare, similarity).join(tried, ["a", "b"], "left_anti"), "pairs")
+    tried, links = tried.union(central), links.union(written(_similar(central, nodes, rows, similarity), "links"))
+    joined = written(connected_components(links, "a", "b"), "joined")
+
+    rest = written(_met(placed(apart.filter(F.col("members") <= CROWD), joined), "bucket")
+                   .union(_met(placed(rare, joined), "shingle", _may_reach(similarity))).distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
+    links = links.union(written(_similar(rest, nodes, rows, similarity), "links"))
+    joined = connected_components(links, "a", "b")
 
     grouped = written(nodes.drop("bands").join(joined, F.col("key") == F.col("node"), "left").select(
         "key", "place", "copies", F.coalesce("component", "key").alias("component")), "groups")
