@@ -2,10 +2,10 @@
 
 Merging picks the lowest-ranked adjacent pair again and again.  The pairs wait
 in buckets by rank; a bitmap of the filled buckets, with bitmaps of its words
-above it, finds the lowest one by a find-first-set per level.  Merged symbols
-leave a linked list, and entries whose pair has changed since are skipped.  The
-time grows with the length of a pre-token, not with its square, so very long
-runs of letters or symbols are no hazard.
+above it, finds the lowest one by a find-first-set per level.  Symbols form a
+linked list, and entries whose pair has changed since are skipped.  All distinct
+pre-tokens of a batch share one queue, so that a bucket's merges are made
+together, and very long runs of letters or symbols are no hazard.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 import os
 import re
-from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelens.llm.pieces import PieceMemory
 from farelens.sources.tables import table_path
 
 # How a text is split before merging; no token spans two matches.
@@ -33,108 +31,136 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _LONG_GAP = re.compile(r"\s (?:\s|\Z)")
 
 
+NONE = 1 << 30
+REMEMBERED = 1_000_000
+
+
 class RankQueue:
-    """Positions by merge rank, lowest rank and then lowest position first."""
+    """Positions by merge rank, lowest rank first."""
 
     def __init__(self, ranks: int):
-        self.buckets: dict[int, list[int]] = {}
+        self.buckets: dict[int, list[np.ndarray]] = {}
         self.levels = []
         while not self.levels or len(self.levels[-1]) > 1:
             ranks = (ranks + 63) // 64
             self.levels.append([0] * ranks)
 
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is not None:
-            heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
-        for level in self.levels:
-            word, bit = rank >> 6, 1 << (rank & 63)
-            filled = level[word]
-            level[word] = filled | bit
-            if filled:
-                return
-            rank = word
-
-    def pop(self) -> tuple[int, int]:
+    def push(self, positions: np.ndarray, ranks: np.ndarray) -> None:
+        order = np.argsort(ranks, kind="stable")
+        positions, ranks = positions[order], ranks[order]
+        ends = [*(np.flatnonzero(np.diff(ranks)) + 1).tolist(), int(np.searchsorted(ranks, NONE))]
+        start = 0
+        for end in ends:
+            if end <= start or ranks[start] >= NONE:
+                break
+            rank = at = int(ranks[start])
+            bucket = self.buckets.get(rank)
+            if bucket is not None:
+                bucket.append(positions[start:end])
+            else:
+                self.buckets[rank] = [positions[start:end]]
+                for level in self.levels:
+                    filled = level[at >> 6]
+                    level[at >> 6] = filled | 1 << (at & 63)
+                    if filled:
+                        break
+                    at >>= 6
+            start = end
+
+    def pop(self) -> tuple[int, np.ndarray]:
         rank = 0
         for level in reversed(self.levels):
             word = level[rank]
             rank = rank << 6 | (word & -word).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            at = rank
-            for level in self.levels:
-                word = at >> 6
-                level[word] ^= 1 << (at & 63)
-                if level[word]:
-                    break
-                at = word
-        return rank, position
+        at = rank
+        for level in self.levels:
+            level[at >> 6] ^= 1 << (at & 63)
+            if level[at >> 6]:
+                break
+            at >>= 6
+        bucket = self.buckets.pop(rank)
+        found = np.sort(np.concatenate(bucket))
+        return rank, found[np.concatenate(([True], found[1:] != found[:-1]))]
 
 
 class ByteBpe:
     """Encoder and decoder for one table of ``{token bytes: rank}``."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self.queue = RankQueue(max(ranks.values()) + 1)
         self.split = regex.compile(SPLIT)
-        self.words = PieceMemory(self._word)
-        self.starts = PieceMemory(self._piece)
-        self.pieces = PieceMemory(lambda piece: self._piece(" " + piece))
         self.tokens = {rank: token for token, rank in ranks.items()}
-
-    def merge(self, word: bytes) -> list[int]:
-        """Ranks of the tokens of one pre-token."""
-        ranks, queue, size = self.ranks, self.queue, len(word)
-        if word in ranks:
-            return [ranks[word]]
-        end = list(range(1, size + 1))  # where the symbol that starts here ends
-        before = list(range(-1, size))  # where the symbol before it starts
-        for i in range(size - 1):
-            rank = ranks.get(word[i:i + 2])
-            if rank is not None:
-                queue.push(rank, i)
-        while queue.buckets:
-            rank, i = queue.pop()
-            middle = end[i]
-            if not middle or middle == size or ranks.get(word[i:end[middle]]) != rank:
-                continue  # stale: one of the two symbols has been merged since
-            after = end[i] = end[middle]
-            end[middle] = 0
-            if after < size:
-                before[after] = i
-                rank = ranks.get(word[i:end[after]])
-                if rank is not None:
-                    queue.push(rank, i)
-            if i:
-                left = before[i]
-                rank = ranks.get(word[left:after])
-                if rank is not None:
-                    queue.push(rank, left)
-        out, i = [], 0
-        while i < size:
-            out.append(ranks[word[i:end[i]]])
-            i = end[i]
-        return out
-
-    def _word(self, word: str) -> bytes:
-        return np.array(self.merge(word.encode("utf-8")), np.uint32).tobytes()
-
-    def _piece(self, piece: str) -> bytes:
-        return b"".join(map(self.words.__getitem__, self.split.findall(piece)))
-
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a text.  It is cut at its spaces, which is where matches of the
-        split pattern start, so that recurring pieces are encoded once."""
-        if _LONG_GAP.search(text):
-            return self.words.join(self.split.findall(text))
-        first, *rest = text.split(" ")
-        return np.concatenate((np.frombuffer(self.starts[first], np.uint32), self.pieces.join(rest)))
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.queue = RankQueue(max(ranks.values()) + 1)
+        pairs = {(ranks[token[:i]] << 32) + ranks[token[i:]]: rank for token, rank in ranks.items()
+                 for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
+        self.pairs = np.array(sorted(pairs), np.int64)
+        self.merged = np.array([pairs[p] for p in self.pairs.tolist()], np.int64)
+        self.words: dict[str, bytes] = {}  # ids of pre-tokens
+        self.pieces: dict[str, bytes] = {}  # ids of what follows a space, with the space
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of the merged pairs; ``NONE`` for pairs that do not merge."""
+        key = (left << 32) + right
+        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        return np.where((self.pairs[at] == key) & (left >= 0) & (right >= 0), self.merged[at], NONE)
+
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """Little-endian 32-bit ids of each pre-token."""
+        sizes = np.array([len(w) for w in words], np.int64)
+        owner = np.repeat(np.arange(len(words)), sizes + 1)  # each word is followed by a gap
+        symbol = np.full(len(owner) + 2, -1, np.int64)
+        filled = np.arange(sizes.sum()) + np.repeat(np.arange(len(words)), sizes) + 1
+        symbol[filled] = self.bytes[np.frombuffer(b"".join(words), np.uint8)]
+        owner = np.concatenate(([-1], owner, [-1]))
+        after, before = np.arange(1, len(symbol) + 1), np.arange(-1, len(symbol) - 1)
+        after[-1], before[0] = len(symbol) - 1, 0
+        pending = self._rank(symbol, symbol[after])
+        self.queue.push(filled, pending[filled])
+        while self.queue.buckets:
+            rank, at = self.queue.pop()
+            at = at[pending[at] == rank]  # skip pairs that have changed since
+            if len(at) > 1:  # of overlapping pairs take every second, from the left
+                number = np.arange(len(at))
+                first = np.concatenate(([True], after[at[:-1]] != at[1:]))
+                at = at[(number - np.maximum.accumulate(np.where(first, number, 0))) % 2 == 0]
+            if len(at) > 1:
+                # Where a merge opens the way to a lower rank, the rest of its word has to wait.
+                made = np.full(len(at), rank)
+                opened = np.minimum(self._rank(symbol[before[at]], made), self._rank(made, symbol[after[after[at]]])) < rank
+                if opened.any() or self._rank(made[:1], made[:1])[0] < rank:
+                    same = np.concatenate(([False], owner[at[1:]] == owner[at[:-1]]))
+                    self.queue.push(at[same], made[same])
+                    at = at[~same]
+            if not len(at):
+                continue
+            gone = after[at]
+            symbol[at], symbol[gone], pending[gone] = rank, -1, NONE
+            after[at] = after[gone]
+            before[after[at]] = at
+            changed = np.concatenate((at, before[at]))
+            pending[changed] = self._rank(symbol[changed], symbol[after[changed]])
+            self.queue.push(changed, pending[changed])
+        left = symbol >= 0
+        ids = symbol[left].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(owner[left], minlength=len(words)))).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text.  Texts are cut at their spaces, which is where matches
+        of the split pattern start, so that each recurring piece is encoded once."""
+        if len(self.words) + len(self.pieces) > REMEMBERED:
+            self.words.clear()
+            self.pieces.clear()
+        find, cut = self.split.findall, []
+        for text in texts:
+            first, *rest = [text] if _LONG_GAP.search(text) else text.split(" ")
+            cut.append((find(first), rest))
+        new = {piece: find(" " + piece) for piece in set().union(*(rest for _, rest in cut)).difference(self.pieces)}
+        words = set().union(*new.values(), *(first for first, _ in cut)).difference(self.words)
+        self.words.update(zip(words, self.merge([w.encode("utf-8") for w in words])))
+        self.pieces.update((piece, b"".join(map(self.words.__getitem__, found))) for piece, found in new.items())
+        return [np.frombuffer(b"".join((*map(self.words.__getitem__, first), *map(self.pieces.__getitem__, rest))), "<u4")
+                for first, rest in cut]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -165,7 +191,7 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def ids(texts: pa.Array) -> pa.Array:
         codec = _ready(ranks)
-        rows = [codec.encode(t.as_py() or "") for t in texts]
+        rows = codec.encode([t or "" for t in texts.to_pylist()])
         offsets = np.concatenate(([0], np.cumsum([len(r) for r in rows]))).astype(np.int32)
         flat = np.concatenate([np.zeros(0, np.uint32), *rows]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
