@@ -32,6 +32,12 @@ def leading_integer(text: Column) -> Column:
     return F.when(text.isNotNull(), value)
 
 
+def clamped_difference(amount: Column, previous: Column) -> Column:
+    """``amount`` minus ``previous``, clamped to the BIGINT range like the amounts."""
+    exact = amount.cast("decimal(20,0)") - previous.cast("decimal(20,0)")
+    return F.when(exact > _LONG_MAX, F.lit(_LONG_MAX)).when(exact < _LONG_MIN, F.lit(_LONG_MIN)).otherwise(exact.cast("bigint"))
+
+
 def is_clean_integer(text: Column) -> Column:
     """True when ``text`` is one or more digits and nothing else; NULL for NULL."""
     return text.rlike(r"^[0-9]+$")

@@ -15,8 +15,14 @@ _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
 def parse_meta(text: Column) -> Column:
-    """VARIANT of the JSON text, NULL when the text is NULL or not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of the JSON text, NULL when the text is NULL or not valid JSON.
+
+    The parser ignores what follows a value, so the text is parsed as the only
+    element of an array, which text after the value makes invalid.  An object
+    that repeats a key is invalid too.
+    """
+    only = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(only, "$[1]", "variant").isNull(), F.try_variant_get(only, "$[0]", "variant"))
 
 
 def variant_kind(v: Column) -> Column:

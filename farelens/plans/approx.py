@@ -11,9 +11,6 @@ pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,45 +74,15 @@ def approx_assign_minutes_quantiles(spark: SparkSession, base_dir: str, params:
     return out.select("city_id", "bookings", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
-def _partition_top_counts(k: int):
-    """Per partition: exact counts of each booking, truncated to the ``k``
-    largest, plus one row (NULL booking) holding the partition's row count.
-
-    A dropped booking's count in a partition is at most that partition's
-    rows / k, so after merging every estimate is at most total rows / k
-    below the true count and never above it.
-    """
+def approx_heavy_hitter_bookings(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
+    """Bookings drawing at least ``share`` of all event rows.
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            vc = batch["booking_id"].value_counts(dropna=True)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        top = (counts if counts is not None else pd.Series(dtype="int64")).nlargest(k)
-        out = pd.DataFrame({"booking_id": top.index.astype(object), "events": top.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"booking_id": [None], "events": [rows]})], ignore_index=True)
-
-    return run
-
-
-def approx_heavy_hitter_bookings(
-    spark: SparkSession, base_dir: str, share: float = 0.01, k: int = 2000
-) -> DataFrame:
-    """Bookings drawing at least ``share`` of all event rows, found in one
-    pass with per-partition top-``k`` summaries (mergeable heavy hitters).
-
-    Estimates undercount by at most rows / ``k``; a booking is reported when
-    its estimate reaches ``share`` minus that bound, so every true heavy
-    hitter is reported and none below ``share`` - 2 / ``k``.  Only the
-    merged summaries are read twice (for the total), never the events.
+    Counts are exact: each task counts its own rows first, so even a booking
+    with most of the events is shuffled as one row per task, and the events are
+    read once.
     """
-    events = Tables(spark, base_dir).booking_impression.select("booking_id")
-    summaries = events.mapInPandas(_partition_top_counts(k), "booking_id string, events bigint")
-    merged = cut_lineage(summaries.groupBy("booking_id").agg(F.sum("events").alias("events")))
-    total = merged.where(F.col("booking_id").isNull()).select("events").first()
-    total_rows = int(total[0]) if total and total[0] is not None else 0
-    threshold = total_rows * share - total_rows / k
-    return merged.where(F.col("booking_id").isNotNull() & (F.col("events") >= threshold)).select(
+    events = Tables(spark, base_dir).booking_impression
+    counts = cut_lineage(events.groupBy("booking_id").agg(F.count(F.lit(1)).alias("events")))
+    total = counts.agg(F.coalesce(F.sum("events"), F.lit(0))).first()[0]
+    return counts.where(F.col("booking_id").isNotNull() & (F.col("events") >= total * share)).select(
         "booking_id", F.col("events").alias("events_estimate"))

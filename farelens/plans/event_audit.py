@@ -16,7 +16,7 @@ from farelens.functions.metadata import key_kind, key_number, key_string, meta_s
 from farelens.operators.dedup import one_row_per_document
 from farelens.session import scratch_path
 from farelens.sources.schemas import EVENT_COLUMNS
-from farelens.sources.sinks import write_parquet
+from farelens.sources.sinks import folder_names, write_parquet
 from farelens.sources.tables import Tables
 
 _MAX_UNSIGNED_63 = (1 << 63) - 1
@@ -122,20 +122,17 @@ def clean_events(events: DataFrame) -> DataFrame:
 
 
 def ingest_events(events: DataFrame, table_dir: str) -> None:
-    """Write clean events partitioned by UTC receive date.
+    """Add the clean events that the table does not hold yet, partitioned by UTC
+    receive date.
 
-    Copies of a document share their receive time, so they land in the same
-    partition; only the partitions present in the input are replaced, which
-    makes a rerun over the same files leave the table unchanged.
+    Copies of a document share their receive time, so a document is only looked
+    up in its own date's partition.  Loading the same files again adds nothing.
     """
     out = clean_events(events).withColumn("received_date", F.to_date("received_at"))
-    spark = events.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        write_parquet(out, table_dir, ("received_date",))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    if folder_names(events.sparkSession, table_dir):
+        held = events.sparkSession.read.parquet(table_dir).select("received_date", "_id")
+        out = out.join(held, ["received_date", "_id"], "left_anti")
+    out.write.mode("append").partitionBy("received_date").parquet(table_dir)
 
 
 def ingest_booking_impression(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:

@@ -8,5 +8,7 @@ WITH rows AS (
 SELECT id, booking_id, created_at, new_value, amount,
        CAST(row_number() OVER w AS INTEGER) AS ordinal,
        date_diff('microsecond', lag(created_at) OVER w, created_at) / 60000000.0 AS minutes_since_previous,
-       amount - lag(amount) OVER w AS amount_change
+       CAST(CASE WHEN CAST(amount AS HUGEINT) - lag(amount) OVER w > 9223372036854775807 THEN 9223372036854775807
+                 WHEN CAST(amount AS HUGEINT) - lag(amount) OVER w < -9223372036854775808 THEN -9223372036854775808
+                 ELSE CAST(amount AS HUGEINT) - lag(amount) OVER w END AS BIGINT) AS amount_change
 FROM rows WINDOW w AS (PARTITION BY booking_id ORDER BY created_at, id)

@@ -20,7 +20,7 @@ from farelens.params import FareParams
 from farelens.plans.bookings import fare_facts
 from farelens.session import scratch_path
 from farelens.sources.schemas import RELATIONAL_TABLES
-from farelens.sources.sinks import write_parquet
+from farelens.sources.sinks import read_pointer, write_parquet, write_pointer
 from farelens.sources.tables import Tables, read_table
 
 CHILD_TABLES = (
@@ -86,13 +86,8 @@ def validate_relational_inputs(spark: SparkSession, base_dir: str, fail_on_dupli
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """Folder of the live version of a versioned table, or None."""
-    try:
-        row = spark.read.parquet(f"{table_dir.rstrip('/')}/_current").first()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return row.version if row else None
+    pointer = read_pointer(spark, f"{table_dir.rstrip('/')}/_current")
+    return pointer.first().version if pointer is not None else None
 
 
 def publish(df: DataFrame, table_dir: str) -> tuple[str, int]:
@@ -106,8 +101,7 @@ def publish(df: DataFrame, table_dir: str) -> tuple[str, int]:
     folder = f"{table_dir.rstrip('/')}/v={uuid.uuid4().hex}"
     observed = Observation()
     write_parquet(df.observe(observed, F.count(F.lit(1)).alias("rows")), folder)
-    pointer = spark.createDataFrame([(folder,)], "version string").coalesce(1)
-    write_parquet(pointer, f"{table_dir.rstrip('/')}/_current")
+    write_pointer(spark.createDataFrame([(folder,)], "version string"), f"{table_dir.rstrip('/')}/_current")
     return folder, int(observed.get["rows"])
 
 

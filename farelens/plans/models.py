@@ -60,13 +60,17 @@ def _fit_and_score(rows: DataFrame, label: F.Column, numeric: tuple[str, ...], c
     stages += [
         VectorAssembler(inputCols=[*numeric, *encoded], outputCol="raw", handleInvalid="keep"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.1),
     ]
     train = data.where(~held_out)
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(data.where(held_out))
-    return scored.select(*keep, F.col("label").cast("int").alias("label"),
-                         vector_to_array("probability")[1].alias("score"))
+    features = Pipeline(stages=stages).fit(train)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.1).fit(features.transform(train))
+    # The fitted classifier holds the session through its training summary and
+    # so cannot be sent to tasks; its coefficients can.
+    weights = F.array(*[F.lit(float(w)) for w in model.coefficients])
+    terms = F.zip_with(vector_to_array("features"), weights, lambda x, w: x * w)
+    margin = F.aggregate(terms, F.lit(float(model.intercept)), lambda total, term: total + term)
+    return features.transform(data.where(held_out)).select(
+        *keep, F.col("label").cast("int").alias("label"), (1 / (1 + F.exp(-margin))).alias("score"))
 
 
 def assignment_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,7 +116,7 @@ def driver_open_propensity_model(spark: SparkSession, base_dir: str) -> DataFram
         F.col("f.dist_km").isNull().cast("double").alias("no_distance"),
         F.coalesce(F.col("last_open") >= F.col("f.event_time"), F.lit(False)).alias("opened"),
     ).withColumn("dist_km", F.coalesce(F.col("dist_km"), F.lit(0.0)))
-    held_out = F.abs(F.xxhash64("booking_id")) % 5 == 0
+    held_out = F.pmod(F.xxhash64("booking_id"), F.lit(5)) == 0
     scored = _fit_and_score(pairs, F.col("opened"), ("pf", "eligible", "dist_km", "no_distance"), (),
                             held_out, ("booking_id", "driver_id", "pf", "eligible", "dist_km"))
     return scored.withColumn("eligible", F.col("eligible") == 1.0)
@@ -178,8 +182,7 @@ def _assign(features: DataFrame, centres: list[tuple[float, float, float]]) -> D
         F.sqrt(F.col("best.d2")).alias("distance"))
 
 
-def driver_engagement_clusters(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 7,
-                               max_rounds: int = 200) -> DataFrame:
+def driver_engagement_clusters(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 7) -> DataFrame:
     """Five behaviour groups of drivers from standardised log events, log
     bookings seen and open rate.
 
@@ -193,7 +196,7 @@ def driver_engagement_clusters(spark: SparkSession, base_dir: str, k: int = 5, s
     model = KMeans(k=k, seed=seed, featuresCol="v", maxIter=50).fit(vec)
     centres = sorted(tuple(float(x) for x in c) for c in model.clusterCenters())
     assigned = cut_lineage(_assign(features, centres))
-    for _ in range(max_rounds):
+    while True:
         means = {r.cluster: (r.m0, r.m1, r.m2) for r in assigned.groupBy("cluster").agg(
             F.avg("x0").alias("m0"), F.avg("x1").alias("m1"), F.avg("x2").alias("m2")).collect()}
         centres = sorted(means.get(i, centres[i]) for i in range(len(centres)))
@@ -203,8 +206,6 @@ def driver_engagement_clusters(spark: SparkSession, base_dir: str, k: int = 5, s
         assigned = nxt
         if not moved:
             break
-    else:
-        raise RuntimeError(f"clusters still changing after {max_rounds} rounds")
     return assigned.select("driver_id", F.col("cluster").cast("int").alias("cluster"), "distance")
 
 

@@ -33,7 +33,7 @@ def run_outputs(spark: SparkSession, base_dir: str, output_dir: str, params: Far
     tables = Tables(spark, base_dir)
     facts = cut_lineage(fare_facts(tables, params))
     out = output_dir.rstrip("/")
-    written = [("event_extract", write_csv(event_extract(tables, facts), f"{out}/{EVENT_EXTRACT_FILE}", ("_id",)))]
+    written = [("event_extract", write_csv(event_extract(tables, facts), f"{out}/{EVENT_EXTRACT_FILE}"))]
     engagement = cut_lineage(driver_engagement(tables, params, facts))
     context = booking_context(facts)
     for spec in REPORTS:

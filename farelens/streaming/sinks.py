@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelens.sources.sinks import write_parquet
+from farelens.sources.sinks import read_pointer, write_parquet, write_pointer
 
 
 def start_append(df: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True,
@@ -29,13 +29,8 @@ BUCKET = "__bucket"
 
 def _pointers(spark: SparkSession, table_dir: str) -> dict[int, str]:
     """Live folder of each bucket of a keyed table (at most one row per bucket)."""
-    try:
-        rows = spark.read.parquet(f"{table_dir.rstrip('/')}/_buckets").collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return {}
-        raise
-    return {r.bucket: r.folder for r in rows}
+    pointer = read_pointer(spark, f"{table_dir.rstrip('/')}/_buckets")
+    return {r.bucket: r.folder for r in pointer.collect()} if pointer is not None else {}
 
 
 def read_keyed(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -76,8 +71,8 @@ def upsert(batch: DataFrame, table_dir: str, keys: Sequence[str], buckets: int =
     folder = f"{table_dir.rstrip('/')}/v={uuid.uuid4().hex}"
     write_parquet(merged, folder, (BUCKET,))
     pointers.update({b: f"{folder}/{BUCKET}={b}" for b in touched})
-    table = spark.createDataFrame(sorted(pointers.items()), "bucket int, folder string").coalesce(1)
-    write_parquet(table, f"{table_dir.rstrip('/')}/_buckets")
+    table = spark.createDataFrame(sorted(pointers.items()), "bucket int, folder string")
+    write_pointer(table, f"{table_dir.rstrip('/')}/_buckets")
 
 
 def start_upsert(df: DataFrame, table_dir: str, checkpoint_dir: str, keys: Sequence[str],

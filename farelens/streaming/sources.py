@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from farelens.functions.clock import as_instant
 from farelens.sources.schemas import SCHEMAS
 
-# Receive-order slack for deduplication: copies of a document are
-# identical rows, so any positive delay finds them.
-DEDUP_DELAY = "1 hour"
+# How far a file may lag behind the newest ones and still add its documents.
+# The ids of as long a time are remembered to find copies.
+DEDUP_DELAY = "30 days"
 
 
 def table_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = None
@@ -27,7 +27,8 @@ def document_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
     """Driver events, one row per document.
 
     By default the watermark is on ``received_instant`` (the receive time as
-    a TIMESTAMP instant), which never drops an event.  With
+    a TIMESTAMP instant), which
+    keeps the documents of files that arrive up to ``DEDUP_DELAY`` late.  With
     ``event_time_delay`` the stream keeps only timed events and the
     watermark is on ``event_instant`` instead, for jobs that finalise by
     event time; events later than the delay are then dropped.
