@@ -44,6 +44,7 @@ LABELLED_BLOCKS = [
     (0, 3, 0.0, 1, 1.0, 18, 0.0, 1), (0, 25, 0.0, 0, 0.0, 0, 0.0, 1), (0, 35, 0.2, 4, 0.0, 2, 1.0, 1),
     (0, 2, 1.0, 0, 0.0, 2, 1.0, 0), (0, 1, 1.0, 1, 1.0, 1, 1.0, 0), (0, 12, 0.8, 10, 0.9, 14, 0.9, 0),
     (0, 3, 0.0, 2, 1.0, 2, 1.0, 0), (0, 4, 0.0, 3, 0.0, 2, 0.0, 0), (0, 40, 0.9, 5, 1.0, 30, 0.9, 0),
+    (0, 1, 1.0, 1, 1.0, 10, 0.0, 0), (0, 2, 1.0, 20, 0.0, 1, 1.0, 0), (0, 3, 1.0, 2, 1.0, 25, 0.0, 0), (0, 2, 1.0, 4, 1.0, 0, 0.0, 0),
     (0, 6, 0.0, 3, 0.5, 5, 0.0, 0), (0, 5, 1.0, 50, 0.0, 4, 1.0, 0), (0, 7, 0.3, 8, 0.0, 4, 0.0, 0),
 ]
 
