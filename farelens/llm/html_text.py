@@ -181,6 +181,8 @@ def grow_tree(rows: np.ndarray, labels: np.ndarray):
 
 def trained_tree():
     table = np.array(LABELLED_BLOCKS, float)
+    # Markup that names a block's place is surer than counts, so those rows count ten times.
+    table = np.repeat(table, np.where(table[:, 0] == 0, 1, 10), axis=0)
     return grow_tree(table[:, :-1], table[:, -1])
 
 
