@@ -15,9 +15,11 @@ candidate link is then checked exactly on the shingles.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,7 +34,9 @@ BANDS = 24
 ROWS_PER_BAND = 5
 CROWD = 32
 LONGS = T.ArrayType(T.LongType())
-WEIGHED = T.ArrayType(T.StructType([T.StructField("shingle", T.LongType()), T.StructField("weight", T.DoubleType())]))
+RARE = T.ArrayType(T.StructType([T.StructField("shingle", T.LongType()), T.StructField("before", T.DoubleType()),
+                                 T.StructField("total", T.DoubleType()), T.StructField("own", T.DoubleType())]))
+COUNTERS = 1 << 20
 
 _CELL = np.uint64(0xD1342543DE82EF95)
 _DART = np.uint64(0x9E3779B97F4A7C15)
@@ -135,17 +139,6 @@ def text_shingles(texts: pa.Array) -> pa.Array:
     return _longs([np.sort(shingle_hashes(words[a:b], SHINGLE_WORDS)) for a, b in zip(first, first[1:])])
 
 
-@F.arrow_udf(WEIGHED)
-def weighed_shingles(texts: pa.Array) -> pa.Array:
-    """The distinct shingles of a text with their weights."""
-    words, first = word_hashes(texts)
-    sets = [shingle_weights(words[a:b]) for a, b in zip(first, first[1:])]
-    offsets = np.concatenate(([0], np.cumsum([len(s[0]) for s in sets]))).astype(np.int32)
-    flat = pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *[s[0] for s in sets]]).view(np.int64)),
-                                       pa.array(np.concatenate([np.zeros(0), *[s[1] for s in sets]]))], ["shingle", "weight"])
-    return pa.ListArray.from_arrays(pa.array(offsets), flat)
-
-
 @F.arrow_udf(T.DoubleType())
 def weighted_jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     """Exact weighted similarity of two texts' shingles."""
@@ -189,22 +182,57 @@ def _met(members: DataFrame, on: str, condition: Column | None = None) -> DataFr
         F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
 
 
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """In about how many texts each shingle occurs, in a fixed number of counters
+    that shingles share.  Tasks count on their own and only totals are shuffled."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            words, first = word_hashes(batch.column(0))
+            for a, b in zip(first, first[1:]):
+                np.add.at(totals, (shingle_weights(words[a:b])[0] % np.uint64(COUNTERS)).astype(np.int64), 1)
+        used = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_pydict({"counter": used, "texts": totals[used]})
+
+    schema = T.StructType([T.StructField("counter", T.LongType()), T.StructField("texts", T.LongType())])
+    sums = texts.select("text").mapInArrow(count, schema).groupBy("counter").agg(F.sum("texts").alias("texts")).toArrow()
+    out = np.zeros(COUNTERS, np.int32)
+    out[sums["counter"].to_numpy()] = np.minimum(sums["texts"].to_numpy(), 2**31 - 1)
+    return out
+
+
 def _rare_shingles(members: DataFrame, nodes: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
     """Each text's rarest shingles, up to just over ``1 - similarity`` of its
     weight, as ``key, shingle, before, total, own``: the weight of the text's
     still rarer shingles, of all, and of those that no other text has.
 
     Texts as similar as that share at least one of them: otherwise all they
-    share would weigh less than ``similarity`` of either.
+    share would weigh less than ``similarity`` of either.  That holds for any
+    common order of shingles, so counters that shingles share cost no link.
     """
-    texts = _texts(members, nodes, rows)
-    sets = written(texts.select("key", F.explode(weighed_shingles("text")).alias("s")).select("key", "s.*"), "rare")
-    text, order = Window.partitionBy("key"), Window.partitionBy("key").orderBy("texts", "shingle")
-    running = sets.join(sets.groupBy("shingle").agg(F.count("*").alias("texts")), "shingle").select(
-        "*", (F.sum("weight").over(order) - F.col("weight")).alias("before"), F.sum("weight").over(text).alias("total"),
-        F.sum(F.when(F.col("texts") == 1, F.col("weight")).otherwise(0.0)).over(text).alias("own"))
-    return running.filter((F.col("before") <= (1 - similarity) * F.col("total") + 1e-9) & (F.col("texts") > 1)).select(
-        "key", "shingle", "before", "total", "own")
+    texts = written(_texts(members, nodes, rows), "crowded")
+    counts = _shingle_counts(texts)
+
+    @F.arrow_udf(RARE)
+    def rarest(column: pa.Array) -> pa.Array:
+        words, first = word_hashes(column)
+        out, sizes = [np.zeros((3, 0))], [0]
+        names = [np.zeros(0, np.uint64)]
+        for a, b in zip(first, first[1:]):
+            shingles, weights = shingle_weights(words[a:b])
+            seen = counts[(shingles % np.uint64(COUNTERS)).astype(np.int64)]
+            order = np.lexsort((shingles, seen))
+            before, total = np.cumsum(weights[order]) - weights[order], weights.sum()
+            kept = (before <= (1 - similarity) * total + 1e-9) & (seen[order] > 1)
+            names.append(shingles[order][kept])
+            out.append(np.stack([before[kept], np.full(kept.sum(), total), np.full(kept.sum(), weights[seen == 1].sum())]))
+            sizes.append(int(kept.sum()))
+        before, total, own = np.concatenate(out, axis=1)
+        flat = pa.StructArray.from_arrays([pa.array(np.concatenate(names).view(np.int64)), *map(pa.array, (before, total, own))], RARE.elementType.names)
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes).astype(np.int32)), flat)
+
+    return texts.select("key", F.explode(rarest("text")).alias("s")).select("key", "s.*")
 
 
 def _may_reach(similarity: float) -> Column:
