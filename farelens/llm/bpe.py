@@ -32,7 +32,8 @@ _LONG_GAP = re.compile(r"\s (?:\s|\Z)")
 
 
 NONE = 1 << 30
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
+TOGETHER = 1 << 22  # characters encoded at a time
 
 
 class RankQueue:
@@ -191,7 +192,13 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def ids(texts: pa.Array) -> pa.Array:
         codec = _ready(ranks)
-        rows = codec.encode([t or "" for t in texts.to_pylist()])
+        rows, held, size = [], [], 0
+        for i, text in enumerate(texts, 1):
+            held.append(text.as_py() or "")
+            size += len(held[-1])
+            if size >= TOGETHER or i == len(texts):
+                rows += codec.encode(held)
+                held, size = [], 0
         offsets = np.concatenate(([0], np.cumsum([len(r) for r in rows]))).astype(np.int32)
         flat = np.concatenate([np.zeros(0, np.uint32), *rows]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
