@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+from farelens.sources.sinks import read_pointer
 from farelens.streaming.sinks import read_keyed, upsert
 
 SCHEMA = "k string, n bigint"
@@ -30,9 +31,9 @@ def test_batch_touching_one_bucket_keeps_other_folders(spark, scratch):
     path = os.path.join(scratch, "keyed")
     rows = [(f"k{i}", i) for i in range(40)]
     upsert(spark.createDataFrame(rows, SCHEMA), path, ["k"], buckets=8)
-    before = spark.read.parquet(os.path.join(path, "_buckets")).collect()
+    before = read_pointer(spark, os.path.join(path, "_buckets")).collect()
     upsert(spark.createDataFrame([("k3", 100)], SCHEMA), path, ["k"], buckets=8)
-    after = {r.bucket: r.folder for r in spark.read.parquet(os.path.join(path, "_buckets")).collect()}
+    after = {r.bucket: r.folder for r in read_pointer(spark, os.path.join(path, "_buckets")).collect()}
     changed = [r.bucket for r in before if after[r.bucket] != r.folder]
     assert len(changed) == 1 and len(after) == len(before)
     got = dict(read_keyed(spark, path).select("k", "n").collect())
