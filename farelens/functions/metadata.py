@@ -25,6 +25,11 @@ def parse_meta(text: Column) -> Column:
     return F.when(F.try_variant_get(only, "$[1]", "variant").isNull(), F.try_variant_get(only, "$[0]", "variant"))
 
 
+def has_value(text: Column) -> Column:
+    """True unless the text is NULL or the JSON value ``null``; never NULL."""
+    return text.isNotNull() & ~F.coalesce(text.rlike(r"^[ \t\r\n]*null[ \t\r\n]*$"), F.lit(False))
+
+
 def variant_kind(v: Column) -> Column:
     """JSON type of a VARIANT: object, array, string, number, boolean or null.
 

@@ -55,7 +55,7 @@ event_extract AS (
 events_with_meta AS (
     SELECT x.*, f.pickup_fare_additions
     FROM event_extract x JOIN facts f ON f.booking_id = x.booking_id
-    WHERE x.meta_data IS NOT NULL
+    WHERE x.meta_data IS NOT NULL AND NOT regexp_full_match(x.meta_data, '\s*null\s*')
 ),
 offers AS (
     SELECT o.booking_id AS booking_id_org, b.booking_id AS code, o.driver_id AS offer_driver_id,

@@ -1,7 +1,7 @@
 """Driver events of the selected bookings: the raw extract, the labelled
 event rows and the per-driver engagement table the reports are built from.
 
-A booking is *broadcast* when one of its events (with non-null metadata) was
+A booking is *broadcast* when one of its events (with metadata other than JSON null) was
 produced by a driver who was offered the booking; a NULL driver matches an
 offer without a driver.  That is decided over all such events, before events
 whose metadata is not a JSON object are dropped.  An event is *before* the
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions.classify import classify_contains, classify_exact
 from farelens.functions.clock import shift_minutes
-from farelens.functions.metadata import is_json_object, key_number, parse_meta
+from farelens.functions.metadata import has_value, is_json_object, key_number, parse_meta
 from farelens.operators.dedup import one_row_per_document
 from farelens.params import DETAILS_OPEN, IMPRESSION, FareParams
 from farelens.plans.bookings import fare_keys
@@ -82,11 +82,16 @@ def _events_with_meta(tables: Tables, facts: DataFrame) -> DataFrame:
     and adds the time; repeated deliveries are identical, so filtering
     before the deduplication keeps the same documents.
     """
-    events = tables.booking_impression.select(*EXTRACT_COLUMNS).where(F.col("meta_data").isNotNull())
+    events = tables.booking_impression.select(*EXTRACT_COLUMNS).where(has_value(F.col("meta_data")))
     keyed = events.join(facts.select("booking_id", "pickup_fare_additions"), "booking_id")
     return one_row_per_document(keyed)
 
 
+def broadcast_bookings(tables: Tables, facts: DataFrame) -> DataFrame:
+    """``is_broadcast`` of every selected booking that has an event with metadata."""
+    return _broadcast_flags(_matched_events(tables, facts))
+
+
 def _broadcast_flags(matched: DataFrame) -> DataFrame:
     """``is_broadcast`` per booking: any row carries a matched offer."""
     return matched.groupBy("booking_id").agg(F.max(F.col("matched")).alias("is_broadcast"))

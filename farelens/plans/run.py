@@ -28,18 +28,26 @@ EVENT_EXTRACT_FILE = "booking_impression_data_correct.csv"
 RUN_SCHEMA = "output string, rows bigint"
 
 
-def run_outputs(spark: SparkSession, base_dir: str, output_dir: str, params: FareParams) -> list[tuple[str, int]]:
-    """Write the five outputs of one run under ``output_dir``; return (output, rows) pairs."""
-    tables = Tables(spark, base_dir)
+def write_outputs(
+    tables: Tables, output_dir: str, params: FareParams
+) -> tuple[list[tuple[str, int]], dict[str, DataFrame]]:
+    """Write the five outputs of one run under ``output_dir``; return (output,
+    rows) pairs and the reports by name."""
     facts = cut_lineage(fare_facts(tables, params))
     out = output_dir.rstrip("/")
     written = [("event_extract", write_csv(event_extract(tables, facts), f"{out}/{EVENT_EXTRACT_FILE}"))]
     engagement = cut_lineage(driver_engagement(tables, params, facts))
     context = booking_context(facts)
+    reports = {spec.name: build_report(engagement, context, spec, params) for spec in REPORTS}
     for spec in REPORTS:
-        report = build_report(engagement, context, spec, params)
-        written.append((spec.name, write_csv(report, f"{out}/{report_file_name(spec, params)}", spec.keys)))
-    return written
+        path = f"{out}/{report_file_name(spec, params)}"
+        written.append((spec.name, write_csv(reports[spec.name], path, spec.keys)))
+    return written, reports
+
+
+def run_outputs(spark: SparkSession, base_dir: str, output_dir: str, params: FareParams) -> list[tuple[str, int]]:
+    """Write the five outputs of one run; return (output, rows) pairs."""
+    return write_outputs(Tables(spark, base_dir), output_dir, params)[0]
 
 
 def fare_engagement_run(

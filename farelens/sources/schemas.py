@@ -47,8 +47,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("event_name", T.StringType()), ("event_time", _TS), ("meta_data", T.StringType()),
         ("received_at", _TS),
     ),
+    "impression_document": _schema(("line_id", T.LongType()), ("document", T.StringType())),
 }
 
-RELATIONAL_TABLES: tuple[str, ...] = tuple(name for name in SCHEMAS if name != "booking_impression")
+RELATIONAL_TABLES: tuple[str, ...] = tuple(name for name in SCHEMAS if name not in ("booking_impression", "impression_document"))
 
 EVENT_COLUMNS: tuple[str, ...] = tuple(SCHEMAS["booking_impression"].fieldNames())

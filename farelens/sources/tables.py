@@ -21,12 +21,15 @@ class Tables:
     """Attribute access to the tables of a lake folder: ``Tables(spark, d).app_booking``.
 
     Each access builds a fresh lazy scan; Catalyst prunes the columns each
-    job uses and pushes its filters into the parquet reader.
+    job uses and pushes its filters into the parquet reader.  ``events``
+    takes the place of the folder's event table.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, events: DataFrame | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        if events is not None:
+            self.booking_impression = events
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
