@@ -13,9 +13,11 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,13 +91,17 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.split = regex.compile(SPLIT)
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        tokens = {rank: token for token, rank in ranks.items()}
+        self.tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         self.queue = RankQueue(max(ranks.values()) + 1)
         pairs = {(ranks[token[:i]] << 32) + ranks[token[i:]]: rank for token, rank in ranks.items()
                  for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
         self.pairs = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[p] for p in self.pairs.tolist()], np.int64)
+        self.opens = np.zeros(len(self.tokens), bool)  # tokens that can merge on at a lower rank than their own
+        for side in (self.pairs >> 32, self.pairs & 0xFFFFFFFF):
+            self.opens[side[self.merged < side]] = True
         self.words: dict[str, bytes] = {}  # ids of pre-tokens
         self.pieces: dict[str, bytes] = {}  # ids of what follows a space, with the space
 
@@ -124,7 +130,7 @@ class ByteBpe:
                 number = np.arange(len(at))
                 first = np.concatenate(([True], after[at[:-1]] != at[1:]))
                 at = at[(number - np.maximum.accumulate(np.where(first, number, 0))) % 2 == 0]
-            if len(at) > 1:
+            if len(at) > 1 and self.opens[rank]:
                 # Where a merge opens the way to a lower rank, the rest of its word has to wait.
                 made = np.full(len(at), rank)
                 opened = np.minimum(self._rank(symbol[before[at]], made), self._rank(made, symbol[after[after[at]]])) < rank
@@ -163,8 +169,17 @@ class ByteBpe:
         return [np.frombuffer(b"".join((*map(self.words.__getitem__, first), *map(self.pieces.__getitem__, rest))), "<u4")
                 for first, rest in cut]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, rows: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids; NULL for NULL."""
+        tokens = self.tokens.take(rows.flatten())
+        if tokens.null_count:
+            raise ValueError("ids outside the vocabulary")
+        ends = np.concatenate(([0], np.cumsum(pc.binary_length(tokens).to_numpy(zero_copy_only=False))))
+        counts = pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)
+        offsets = ends[np.concatenate(([0], np.cumsum(counts)))].astype(np.int32)
+        data = tokens.buffers()[2] or pa.py_buffer(b"")
+        texts = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), data])
+        return pc.if_else(rows.is_valid(), texts, None)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -186,19 +201,26 @@ def _ready(ranks: dict[bytes, int]) -> ByteBpe:
     return _READY[key]
 
 
+def in_parts(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in order, NULL as empty text, in lists of about ``TOGETHER`` characters."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text.as_py() or "")
+        size += len(held[-1])
+        if size >= TOGETHER:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     """Array of the text's token ids; a NULL text has none."""
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def ids(texts: pa.Array) -> pa.Array:
         codec = _ready(ranks)
-        rows, held, size = [], [], 0
-        for i, text in enumerate(texts, 1):
-            held.append(text.as_py() or "")
-            size += len(held[-1])
-            if size >= TOGETHER or i == len(texts):
-                rows += codec.encode(held)
-                held, size = [], 0
+        rows = [ids for part in in_parts(texts) for ids in codec.encode(part)]
         offsets = np.concatenate(([0], np.cumsum([len(r) for r in rows]))).astype(np.int32)
         flat = np.concatenate([np.zeros(0, np.uint32), *rows]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
@@ -211,8 +233,7 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
 
     @F.arrow_udf(T.BinaryType())
     def text(rows: pa.Array) -> pa.Array:
-        codec = _ready(ranks)
-        return pa.array([None if row.as_py() is None else codec.decode(row.as_py()) for row in rows], pa.binary())
+        return _ready(ranks).decode(rows)
 
     return text(ids)
 
