@@ -253,7 +253,8 @@ def _centres(rare: DataFrame, similarity: float) -> DataFrame:
 
 def _groups(rows: DataFrame, similarity: float) -> DataFrame:
     """Per distinct text: ``key``, ``place`` (its first row), and the group's
-    ``first`` place and ``size`` in rows.
+    ``component``, ``first`` place and ``size`` in rows.  Only ``component`` tells
+    groups apart: unrelated texts may share an id or have none.
 
     No group of copies is paired out.  In every bucket all members are compared
     with its smallest, in crowded buckets also with the most typical texts that
@@ -291,7 +292,7 @@ def _groups(rows: DataFrame, similarity: float) -> DataFrame:
     grouped = written(nodes.drop("bands").join(joined, F.col("key") == F.col("node"), "left").select(
         "key", "place", "copies", F.coalesce("component", "key").alias("component")), "groups")
     groups = grouped.groupBy("component").agg(F.min("place").alias("first"), F.sum("copies").alias("size"))
-    return grouped.join(groups, "component").select("key", "place", "first", "size")
+    return grouped.join(groups, "component").select("key", "place", "component", "first", "size")
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -301,18 +302,19 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: ``id_col``, ``class_id`` (the smallest id of its
-    group of near copies) and ``class_size`` (the group's rows).
+    group of near copies), ``class_size`` (the group's rows) and ``class_key``,
+    which differs between groups even if their documents share an id or have none.
 
     Equal texts always share a group, texts without words included.  Documents
-    with a NULL text stand alone.  Texts of fewer than five words are compared
+    with a NULL text stand alone, without a ``class_key``.  Texts of fewer than five words are compared
     whole.  Rows that repeat an id are all returned; NULL ids sort last.
     """
     rows = _keyed(docs, id_col, text_col)
     groups = _groups(rows.filter("key is not null"), similarity).select(
-        "key", F.col("first.id").alias("class_id"), F.col("size").alias("class_size"))
+        "key", F.col("first.id").alias("class_id"), F.col("size").alias("class_size"), F.lower(F.hex("component")).alias("class_key"))
     return rows.select("id", "key").join(groups, "key", "left").select(
         F.col("id").alias(id_col), F.when(F.col("class_size").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
-        F.coalesce("class_size", F.lit(1)).alias("class_size"))
+        F.coalesce("class_size", F.lit(1)).alias("class_size"), "class_key")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -320,7 +322,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` with one row of each group of near copies, the one with the
     smallest id; rows with a NULL text all stay."""
     groups = _groups(_keyed(docs, id_col, text_col).filter("key is not null"), similarity)
-    firsts = groups.filter("place = first").groupBy("first").agg(F.min("key").alias("__key")).select("__key", F.col("first.id").alias("__id"))
+    firsts = groups.filter("place = first").groupBy("component").agg(F.min(F.struct("key", "first")).alias("kept")).select(
+        F.col("kept.key").alias("__key"), F.col("kept.first.id").alias("__id"))
     keyed = docs.withColumn("__text_key", F.unhex(F.md5(text_col)))
     kept = keyed.join(firsts, (F.col("__text_key") == F.col("__key")) & F.col(id_col).eqNullSafe(F.col("__id")), "left_semi")
     once = kept.dropDuplicates(["__text_key", id_col])

@@ -76,6 +76,16 @@ def test_null_and_repeated_ids(spark):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_unrelated_texts_with_one_id_or_none_stay_apart(spark):
+    rows = [(1, "red apples"), (1, "green pears"), (1, "green pears"), (None, "blue plums"), (None, "ripe figs"), (None, "ripe figs"), (2, "ripe figs")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_dedup.drop_near_duplicates(docs).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [("blue plums", None), ("green pears", 1), ("red apples", 1), ("ripe figs", 2)]
+    groups = Counter((r.class_key, r.class_id, r.class_size) for r in near_dedup.near_duplicates(docs).collect())
+    assert sorted(groups.values()) == [1, 1, 2, 3] and all(size == n for (_, _, size), n in groups.items())
+    assert len({key for key, _, _ in groups}) == 4
+
+
 def test_signatures_estimate_weighted_similarity():
     base = np.arange(400, dtype=np.uint64)
     agree = []
