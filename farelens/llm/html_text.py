@@ -63,6 +63,8 @@ OTHER_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "gdpr masthead menu modal nav navbar navigation newsletter notice notification popup promo related share sharing sidebar "
     "social sponsor sponsored subscribe subscription toolbar widget widgets".split())
+# Elements that may stand in a head; any other tag and any text ends it, since </head> may be left out.
+HEAD_TAGS = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 # A start tag of one of these ends an open element of the same group.
 IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}, "option": {"option"}}
 
@@ -112,6 +114,8 @@ def text_blocks(page: str) -> list[Block]:
     place, links, hidden = 0, 0, False
 
     def say(text: str) -> None:
+        if hidden and stack[-1][0] == "head" and text.strip():
+            close(len(stack) - 1)
         if text and not hidden:
             text = html.unescape(text) if "&" in text else text
             # A part's place is that of its text, so an advert inside a paragraph is cut out of it.
@@ -130,6 +134,8 @@ def text_blocks(page: str) -> list[Block]:
         say(page[at:found.start()])
         at = found.end()
         tag = (found["tag"] or "").lower()
+        if tag and not found["end"] and tag not in HEAD_TAGS and stack and stack[-1][0] == "head":
+            close(len(stack) - 1)
         if tag == "br":
             say(" ")
         if tag in BLOCK_TAGS:

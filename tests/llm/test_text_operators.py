@@ -90,6 +90,15 @@ def test_main_text_of_marked_and_unmarked_pages():
     html_text.main_text("<p a='" * 20_000, tree)
 
 
+def test_pages_may_leave_out_the_end_of_the_head():
+    tree = html_text.trained_tree()
+    text = "A paragraph with a good number of words in it, so that it is long enough to be the text of a page."
+    for start in ("<body>", "", "<body><img src=a>"):
+        page = f"<html><head><meta charset=utf-8><title>T</title><noscript><p>Hidden words</p></noscript><template><p>More</p></template>\n{start}"
+        assert html_text.main_text(f"{page}<p>{text}</p>", tree) == text
+        assert html_text.main_text(f"{page}{text}", tree) == text
+
+
 def _record(kind, block, name="<urn:uuid:1>"):
     return (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {name}\r\nWARC-Target-URI: http://a.example/\r\nWARC-Date: 2025-01-01T00:00:00Z\r\n"
             f"WARC-Payload-Digest: sha1:GIVEN\r\nContent-Length: {len(block)}\r\n\r\n").encode() + block + b"\r\n\r\n"
