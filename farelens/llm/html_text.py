@@ -63,6 +63,8 @@ OTHER_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "gdpr masthead menu modal nav navbar navigation newsletter notice notification popup promo related share sharing sidebar "
     "social sponsor sponsored subscribe subscription toolbar widget widgets".split())
+# Of these, the names of parts that hold articles of their own, such as comments and teasers.
+OTHER_ARTICLES = frozenset("comment comments disqus related".split())
 # Elements that may stand in a head; any other tag and any text ends it, since </head> may be left out.
 HEAD_TAGS = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 # A start tag of one of these ends an open element of the same group.
@@ -89,28 +91,38 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
-def _is_beside(tag: str, more: str, in_article: bool) -> bool:
-    if tag in OTHER_TAGS or (tag == "header" and not in_article):
-        return True
+def _beside(tag: str, more: str, in_article: bool) -> int:
+    """-3 for a part that is surely beside the article, 0 for no such part.  A part
+    told only by its name or by being a form may be a frame around the article: -1,
+    or -2 if its name says that it holds other articles, so only <main> counts there.
+    """
+    if tag in OTHER_TAGS and tag != "form" or tag == "header" and not in_article:
+        return -3
+    found = -(tag == "form")
     if not more or tag in ARTICLE_TAGS or tag in ("body", "html"):
-        return False
+        return found
     for name, *values in _NAMES.findall(more):
         name, value = name.lower(), "".join(values).lower()
         if name in ("class", "id"):
             # Both cookieNotice and cookie-notice hold the word notice.
-            if not OTHER_NAMES.isdisjoint(_WORD.findall(re.sub(r"(?<=[a-z])(?=[A-Z])", "-", "".join(values)).lower())):
-                return True
+            words = OTHER_NAMES.intersection(_WORD.findall(re.sub(r"(?<=[a-z])(?=[A-Z])", "-", "".join(values)).lower()))
+            # A part named just sidebar is one; has-sidebar names a frame around it and the article.
+            if words & OTHER_ARTICLES or "sidebar" in value.split():
+                found = -2
+            found = min(found, -bool(words))
+        elif name == "role" and value == "form":
+            found = min(found, -1)
         elif name == "role" and value in OTHER_ROLES or name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
+            return -3
         elif name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
-            return True
-    return False
+            return -3
+    return found
 
 
 def text_blocks(page: str) -> list[Block]:
     """The page's non-empty blocks in order."""
     blocks, at = [Block(0)], 0
-    stack: list[tuple[str, int, int, bool]] = []  # tag, place, links open, hidden
+    stack: list[tuple[str, int, int, bool]] = []  # tag, place (below -1 as in _beside), links open, hidden
     place, links, hidden = 0, 0, False
 
     def say(text: str) -> None:
@@ -119,8 +131,8 @@ def text_blocks(page: str) -> list[Block]:
         if text and not hidden:
             text = html.unescape(text) if "&" in text else text
             # A part's place is that of its text, so an advert inside a paragraph is cut out of it.
-            if blocks[-1].place != place and text.strip():
-                blocks.append(Block(place))
+            if blocks[-1].place != max(place, -1) and text.strip():
+                blocks.append(Block(max(place, -1)))
             blocks[-1].parts.append(text)
             if links:
                 blocks[-1].linked += len(text.split())
@@ -139,7 +151,7 @@ def text_blocks(page: str) -> list[Block]:
         if tag == "br":
             say(" ")
         if tag in BLOCK_TAGS:
-            blocks.append(Block(place))
+            blocks.append(Block(max(place, -1)))
         if not tag or tag in EMPTY_TAGS:
             continue
         if found["end"]:
@@ -157,12 +169,13 @@ def text_blocks(page: str) -> list[Block]:
             stack.append((tag, place, links, hidden))
             links += tag == "a"
             hidden = hidden or tag in HIDDEN_TAGS
-            if place >= 0 and _is_beside(tag, found["more"], place > 0):
-                place = -1
-            elif place == 0 and tag in ARTICLE_TAGS:
+            beside = _beside(tag, found["more"], place > 0) if place > -3 else 0
+            if beside:
+                place = min(place, beside)
+            elif tag in ARTICLE_TAGS and place > (-3 if tag == "main" else -2):
                 place = 1
         if tag in BLOCK_TAGS:
-            blocks[-1].place = place
+            blocks[-1].place = max(place, -1)
     say(page[at:])
     return [b for b in blocks if b.text()]
 

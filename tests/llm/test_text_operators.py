@@ -99,6 +99,18 @@ def test_pages_may_leave_out_the_end_of_the_head():
         assert html_text.main_text(f"{page}{text}", tree) == text
 
 
+def test_articles_in_frames_named_like_side_parts():
+    tree = html_text.trained_tree()
+    article = "<article><h1>A title</h1><p>Some words of the article.</p></article>"
+    other = "<article><p>I liked this a lot, thank you, it was such a joy to read all of it again and again.</p></article>"
+    for start in ('<div class="layout has-sidebar">', '<form id=aspnetForm action="./a.aspx">', "<form><div class=with-nav><div>", "<main><div id=socialFrame>"):
+        for beside in ("<section id=comments>", "<div class=related-posts><form>", "<div class='sidebar left'>", "<aside>", "<div hidden>"):
+            page = f"<body>{start}<div class=menu>Home</div>{article}{beside}{other}"
+            assert html_text.main_text(page, tree) == "A title\nSome words of the article.", page
+    page = "<div class='page has-sidebar comments-open'><main><h1>A title</h1><p>Some words.</p></main></div>"
+    assert html_text.main_text(page, tree) == "A title\nSome words."
+
+
 def _record(kind, block, name="<urn:uuid:1>"):
     return (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {name}\r\nWARC-Target-URI: http://a.example/\r\nWARC-Date: 2025-01-01T00:00:00Z\r\n"
             f"WARC-Payload-Digest: sha1:GIVEN\r\nContent-Length: {len(block)}\r\n\r\n").encode() + block + b"\r\n\r\n"
