@@ -35,8 +35,8 @@ LABELLED_BLOCKS = [
     (1, 25, 0.6, 40, 0.0, 35, 0.0, 1), (1, 4, 0.0, 3, 1.0, 2, 1.0, 1),
     (1, 40, 0.4, 12, 0.0, 8, 0.0, 1), (1, 12, 0.5, 3, 0.0, 5, 0.0, 1), (1, 8, 1.0, 20, 0.0, 6, 0.0, 1), (1, 9, 1.0, 0, 0.0, 0, 0.0, 1),
     (1, 30, 0.7, 2, 0.0, 1, 0.0, 1),
-    # lists of links inside an article
-    (1, 3, 1.0, 4, 1.0, 3, 1.0, 0), (1, 5, 1.0, 2, 1.0, 4, 1.0, 0), (1, 2, 1.0, 6, 1.0, 2, 1.0, 0),
+    # lists of links inside an article, such as its sources; menus there are marked as such
+    (1, 3, 1.0, 4, 1.0, 3, 1.0, 1), (1, 5, 1.0, 2, 1.0, 4, 1.0, 1), (1, 2, 1.0, 6, 1.0, 2, 1.0, 1),
     # unmarked pages: text stands out by length and few links
     (0, 70, 0.0, 6, 0.0, 80, 0.0, 1), (0, 40, 0.1, 60, 0.0, 50, 0.0, 1), (0, 22, 0.0, 45, 0.0, 3, 0.0, 1),
     (0, 6, 0.0, 2, 1.0, 70, 0.0, 1), (0, 5, 0.0, 60, 0.0, 55, 0.0, 1), (0, 9, 0.0, 40, 0.0, 38, 0.0, 1),
@@ -46,6 +46,11 @@ LABELLED_BLOCKS = [
     (0, 3, 0.0, 2, 1.0, 2, 1.0, 0), (0, 4, 0.0, 3, 0.0, 2, 0.0, 0), (0, 40, 0.9, 5, 1.0, 30, 0.9, 0),
     (0, 1, 1.0, 1, 1.0, 10, 0.0, 0), (0, 2, 1.0, 20, 0.0, 1, 1.0, 0), (0, 3, 1.0, 2, 1.0, 25, 0.0, 0), (0, 2, 1.0, 4, 1.0, 0, 0.0, 0),
     (0, 6, 0.0, 3, 0.5, 5, 0.0, 0), (0, 5, 1.0, 50, 0.0, 4, 1.0, 0), (0, 7, 0.3, 8, 0.0, 4, 0.0, 0),
+    # unmarked text with some links: the article's last lines before a menu, but not captions between texts
+    (0, 5, 0.4, 20, 1.0, 1, 1.0, 1), (0, 13, 0.2, 3, 0.0, 8, 0.5, 1), (0, 14, 0.2, 3, 0.0, 5, 0.5, 1), (0, 8, 0.3, 3, 1.0, 2, 0.7, 1),
+    (0, 13, 0.4, 20, 1.0, 2, 0.7, 1), (0, 40, 0.4, 20, 0.0, 3, 0.5, 1), (0, 12, 0.49, 0, 1.0, 80, 0.7, 1),
+    (0, 14, 0.3, 20, 1.0, 3, 0.4, 0), (0, 4, 0.5, 0, 0.0, 20, 0.7, 0), (0, 13, 0.4, 0, 0.0, 20, 0.0, 0), (0, 40, 0.4, 20, 1.0, 12, 0.0, 0),
+    (0, 13, 0.2, 3, 1.0, 40, 0.2, 0), (0, 5, 0.49, 20, 1.0, 3, 0.49, 0), (0, 1, 0.4, 45, 0.0, 40, 0.22, 0),
 ]
 
 # Elements that end a block of text.

@@ -111,6 +111,15 @@ def test_articles_in_frames_named_like_side_parts():
     assert html_text.main_text(page, tree) == "A title\nSome words."
 
 
+def test_lists_of_links_belong_to_their_article():
+    def links(*texts):
+        return "<ul>" + "".join(f"<li><a href=x>{t}</a>" for t in texts) + "</ul>"
+
+    sources = ["The first source here", "A second source", "Third one of them", "Four", "And one more source at last"]
+    page = f"<article><p>Some words.</p><nav>{links('Home', 'News')}</nav><div class=menu>{links('Up', 'Down')}</div><h2>Sources</h2>{links(*sources)}</article>"
+    assert html_text.main_text(page, html_text.trained_tree()) == "\n".join(["Some words.", "Sources", *sources])
+
+
 def _record(kind, block, name="<urn:uuid:1>"):
     return (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {name}\r\nWARC-Target-URI: http://a.example/\r\nWARC-Date: 2025-01-01T00:00:00Z\r\n"
             f"WARC-Payload-Digest: sha1:GIVEN\r\nContent-Length: {len(block)}\r\n\r\n").encode() + block + b"\r\n\r\n"
