@@ -36,16 +36,16 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode("ascii")
 
 
-def headers(lines: bytes) -> dict[str, str]:
-    """Header fields by lower-cased name; folded lines join the one before, and
-    of repeated fields the first counts."""
-    out: dict[str, str] = {}
+def header_fields(lines: bytes) -> list[tuple[str, str]]:
+    """All header fields in order, names lower-cased; folded lines join the one before."""
     text = re.sub(r"\r?\n[ \t]+", " ", lines.decode("utf-8", "replace"))
-    for line in text.splitlines()[1:]:
-        name, colon, value = line.partition(":")
-        if colon:
-            out.setdefault(name.strip().lower(), value.strip())
-    return out
+    parts = [line.partition(":") for line in re.split(r"\r?\n", text)[1:]]
+    return [(name.strip().lower(), value.strip()) for name, colon, value in parts if colon]
+
+
+def headers(lines: bytes) -> dict[str, str]:
+    """Fields by name for lookups; of repeated ones the first counts."""
+    return dict(reversed(header_fields(lines)))
 
 
 def _split(data: bytes) -> tuple[bytes, bytes]:
@@ -108,7 +108,7 @@ def derive(record: bytes) -> list[tuple]:
             page = "\n".join(b.text() for b in text_blocks(page))
         add("conversion", "text/plain", page)
     status = start.split(b"\r\n")[0].split(b"\n")[0].decode("utf-8", "replace")
-    fields = [("http-status", status), *((f"http-{n}", v) for n, v in http.items()), *((n, v) for n, v in source.items())]
+    fields = [("http-status", status), *((f"http-{n}", v) for n, v in header_fields(start)), *header_fields(head)]
     add("metadata", "application/warc-fields", "".join(f"{n}: {v}\r\n" for n, v in fields))
     return out
 

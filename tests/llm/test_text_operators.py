@@ -143,6 +143,17 @@ def test_archive_derivatives(spark):
     assert fields["warc-refers-to"] == "<urn:uuid:1>" and int(fields["content-length"]) == len(text.content.encode())
 
 
+def test_metadata_keeps_repeated_headers():
+    # Made-up cookies.
+    block = b"HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nContent-Type: image/png\r\nSet-Cookie: b=2\r\nContent-Type: text/html\r\n\r\nx"
+    record = _record("response", block).replace(b"WARC-Date", b"WARC-Concurrent-To: <urn:uuid:8>\r\nWARC-Concurrent-To: <urn:uuid:9>\r\nWARC-Date", 1)
+    (about,) = warc.derive(record)
+    lines = about[-1].split("\r\n")
+    assert lines[:6] == ["http-status: HTTP/1.1 200 OK", "http-set-cookie: a=1", "http-content-type: image/png", "http-set-cookie: b=2",
+                         "http-content-type: text/html", "warc-type: response"]
+    assert [x for x in lines if "concurrent" in x] == ["warc-concurrent-to: <urn:uuid:8>", "warc-concurrent-to: <urn:uuid:9>"]
+
+
 def test_neighbours_against_all_pairs(spark, sf01):
     table = spark.read.parquet(f"{sf01}/embeddings.parquet")
     rows = table.toPandas()
