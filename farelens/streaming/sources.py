@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from farelens.functions.clock import as_instant
 from farelens.sources.schemas import SCHEMAS
 
-# How far a file may lag behind the newest ones and still add its documents.
-# The ids of as long a time are remembered to find copies.
-DEDUP_DELAY = "30 days"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def table_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = None
@@ -26,19 +25,17 @@ def document_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
                     event_time_delay: str | None = None) -> DataFrame:
     """Driver events, one row per document.
 
-    By default the watermark is on ``received_instant`` (the receive time as
-    a TIMESTAMP instant), which
-    keeps the documents of files that arrive up to ``DEDUP_DELAY`` late.  With
-    ``event_time_delay`` the stream keeps only timed events and the
-    watermark is on ``event_instant`` instead, for jobs that finalise by
+    By default files may arrive in any order and however late: the ids of all
+    documents are remembered in the query's state, so none is dropped and no
+    copy counts again.  Unless the session names a state store, the one on disk
+    is used, since the ids may outgrow memory.  With ``event_time_delay`` the stream keeps only timed
+    events and has a watermark on ``event_instant``, for jobs that finalise by
     event time; events later than the delay are then dropped.
     """
     events = table_stream(spark, source_dir, "booking_impression", max_files_per_trigger)
     if event_time_delay is None:
-        events = events.withColumn("received_instant", as_instant(F.col("received_at")))
-        events = events.withWatermark("received_instant", DEDUP_DELAY)
-    else:
-        events = events.where(F.col("event_time").isNotNull()).withColumn(
-            "event_instant", as_instant(F.col("event_time")))
-        events = events.withWatermark("event_instant", event_time_delay)
-    return events.dropDuplicatesWithinWatermark(["_id"])
+        if spark.conf.get(STATE_STORE, None) is None:
+            spark.conf.set(STATE_STORE, ON_DISK)
+        return events.dropDuplicates(["_id"])
+    events = events.where(F.col("event_time").isNotNull()).withColumn("event_instant", as_instant(F.col("event_time")))
+    return events.withWatermark("event_instant", event_time_delay).dropDuplicatesWithinWatermark(["_id"])
