@@ -16,6 +16,8 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _IS_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _BYTE_VALUES = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.uint64)
+_NOT_SPACE = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
+_CASELESS_VALUES = np.array([_BYTE_VALUES[b + 32 if 65 <= b <= 90 else b] for b in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -53,29 +55,39 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and for each text the index of its first
     word (one more entry than texts)."""
-    data, offsets = text_bytes(pc.utf8_lower(texts))
+    return _run_hashes(pc.utf8_lower(texts), _IS_WORD, _BYTE_VALUES)
+
+
+def spaced_word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The same for words of another kind: whatever stands between ASCII white
+    space, with A-Z read as a-z."""
+    return _run_hashes(texts, _NOT_SPACE, _CASELESS_VALUES)
+
+
+def _run_hashes(texts: pa.Array, is_word: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = text_bytes(texts)
     hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     at, cuts = 0, np.unique(offsets)
     while at < len(data):
         end = min(at + BLOCK, len(data))
         if end < len(data):  # end the block where no word is cut
-            gaps = np.flatnonzero(~_IS_WORD[data[at:end]])
+            gaps = np.flatnonzero(~is_word[data[at:end]])
             border = cuts[np.searchsorted(cuts, end, "right") - 1]
             end = max(at + gaps[-1] + 1 if len(gaps) else at, border)
             while end <= at:  # one word fills the block: go on to where it ends
                 ahead = at + BLOCK * 2
-                gaps = np.flatnonzero(~_IS_WORD[data[at:ahead]])
+                gaps = np.flatnonzero(~is_word[data[at:ahead]])
                 border = cuts[np.searchsorted(cuts, at, "right")]
                 end = min(at + gaps[0] + 1 if len(gaps) else len(data), border)
         part = data[at:end]
         up, down = _tables(len(part))
-        word = np.concatenate(([False], _IS_WORD[part], [False]))
+        word = np.concatenate(([False], is_word[part], [False]))
         first, last = word[1:] & ~word[:-1], word[:-1] & ~word[1:]
         inner = cuts[np.searchsorted(cuts, at, "right"):np.searchsorted(cuts, end, "left")] - at
         joined = inner[word[inner] & word[inner + 1]]  # texts that meet without a gap
         first[joined] = last[joined] = True
         s, e = np.flatnonzero(first), np.flatnonzero(last)
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[part] * up[:len(part)], dtype=np.uint64)))
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values[part] * up[:len(part)], dtype=np.uint64)))
         hashes.append(mix((sums[e] - sums[s]) * down[s]))
         starts.append(s + at)
         at = end
