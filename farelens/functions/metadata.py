@@ -17,12 +17,14 @@ _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 def parse_meta(text: Column) -> Column:
     """VARIANT of the JSON text, NULL when the text is NULL or not valid JSON.
 
-    The parser ignores what follows a value, so the text is parsed as the only
-    element of an array, which text after the value makes invalid.  An object
-    that repeats a key is invalid too.
+    The parser ignores what follows a value, so the text is parsed as the first
+    element of an array that ends with the text's hash.  Text after the value
+    either breaks the array or keeps the hash from being its second element.  An
+    object that repeats a key is invalid too.
     """
-    only = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(only, "$[1]", "variant").isNull(), F.try_variant_get(only, "$[0]", "variant"))
+    mark = F.xxhash64(text)
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(array, "$[1]", "bigint") == mark, F.try_variant_get(array, "$[0]", "variant"))
 
 
 def has_value(text: Column) -> Column:

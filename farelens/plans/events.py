@@ -75,26 +75,33 @@ def _eligibility(pf_elg: Column) -> Column:
     return F.when(pf_elg == 1, WITH_ELG).otherwise(WITHOUT_ELG)
 
 
-def _events_with_meta(tables: Tables, facts: DataFrame) -> DataFrame:
-    """Extract rows with metadata, carrying the booking's first addition time.
+def _keyed_events(tables: Tables, facts: DataFrame, *more: str) -> DataFrame:
+    """Extract rows, carrying the booking's first addition time.
 
     One inner join with the bookings (one row each) both restricts the events
-    and adds the time; repeated deliveries are identical, so filtering
-    before the deduplication keeps the same documents.
+    and adds the time.  Repeated deliveries are identical, so a filter on the
+    result reaches the scan and keeps the same documents.
     """
-    events = tables.booking_impression.select(*EXTRACT_COLUMNS).where(has_value(F.col("meta_data")))
-    keyed = events.join(facts.select("booking_id", "pickup_fare_additions"), "booking_id")
-    return one_row_per_document(keyed)
+    events = tables.booking_impression.select(*EXTRACT_COLUMNS, *more)
+    return one_row_per_document(events.join(facts.select("booking_id", "pickup_fare_additions"), "booking_id"))
 
 
-def broadcast_bookings(tables: Tables, facts: DataFrame) -> DataFrame:
-    """``is_broadcast`` of every selected booking that has an event with metadata."""
-    return _broadcast_flags(_matched_events(tables, facts))
+def _events_with_meta(tables: Tables, facts: DataFrame, *more: str) -> DataFrame:
+    """Extract rows with metadata."""
+    held = Tables(tables.spark, tables.base_dir, tables.booking_impression.where(has_value(F.col("meta_data"))))
+    return _keyed_events(held, facts, *more)
 
 
-def _broadcast_flags(matched: DataFrame) -> DataFrame:
-    """``is_broadcast`` per booking: any row carries a matched offer."""
-    return matched.groupBy("booking_id").agg(F.max(F.col("matched")).alias("is_broadcast"))
+def broadcast_bookings(tables: Tables, facts: DataFrame) -> DataFrame:
+    """``is_broadcast`` of every selected booking that has an event with metadata.
+
+    Only who produced events for which booking is read, and repeated deliveries
+    change nothing, so this pass over the events is a narrow one.
+    """
+    events = tables.booking_impression.where(has_value(F.col("meta_data"))).select("booking_id", "driver_id")
+    drivers = events.join(facts.select("booking_id"), "booking_id", "left_semi").distinct()
+    offered = _offers_per_driver(offer_rows(tables, facts))
+    return _match(drivers, offered).groupBy("booking_id").agg(F.max(F.col("offers").isNotNull()).alias("is_broadcast"))
 
 
 def _label_columns(df: DataFrame, params: FareParams) -> DataFrame:
@@ -125,63 +132,51 @@ def labelled(tables: Tables, params: FareParams, facts: DataFrame | None = None)
     facts = fare_keys(tables, params) if facts is None else facts
     events = _events_with_meta(tables, facts)
     offers = offer_rows(tables, facts)
-    matched = _match(events, offers).withColumn("matched", F.col("booking_id_org").isNotNull())
-    flagged = matched.join(_broadcast_flags(matched), "booking_id")
-    return _labels(flagged, params).select(
+    flagged = _match(_labels(events, params), offers).join(broadcast_bookings(tables, facts), "booking_id")
+    return flagged.select(
         "booking_id", "driver_id", "event_name", "event_time", "meta_data", "pickup_fare_additions",
         "booking_id_org", "broadcasted_at", "broadcast_distance", "incentive_amount",
         "pf", "pf_elg", "category", "pf_elg_category", "is_broadcast",
     )
 
 
-def weighted_events(tables: Tables, params: FareParams, facts: DataFrame) -> DataFrame:
-    """Labelled events without the offer fan-out: each event once, with
-    ``weight`` = the number of offer-and-incentive rows it matches (1 when
-    none) and the booking's ``is_broadcast`` flag.
+def _offers_per_driver(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("code", "offer_driver_id").agg(F.count(F.lit(1)).alias("offers"))
 
-    Counting ``weight`` gives exactly the row counts of the fanned-out
-    events, while the data volume stays that of the events.
-    """
-    flagged = weighted_events_unfiltered(tables, params, facts)
-    return _labels(flagged, params).withColumn("weight", F.coalesce(F.col("offers"), F.lit(1)).cast("bigint"))
 
+ENGAGEMENT_KEYS = ("booking_id", "category", "pf_elg_category", "driver_id")
 
-def driver_engagement(tables: Tables, params: FareParams, facts: DataFrame) -> DataFrame:
-    """One row per (booking, cohort, phase, eligibility group, driver).
 
-    The eligibility group is NULL for 'before' rows, whose reports do not
-    split by it.  A NULL driver forms its own group so its events still
-    count.  Per-name counts are weighted (offer fan-out); the class inputs
-    count each event once.
+def engagement_counts(tables: Tables, params: FareParams, facts: DataFrame, *more: str) -> DataFrame:
+    """Event counts per (booking, phase, eligibility group, driver) and per the
+    event columns in ``more``.
 
-    The events are read and shuffled once: rows are first reduced per
-    (booking, phase, group, driver), with rows whose metadata is not a JSON
-    object kept in a group of their own because they still decide the
-    broadcast flag.  The flag is then the largest ``matched`` over a
-    booking's reduced rows, a window whose size is bounded by the booking's
-    drivers rather than its events, and the partitioning by booking carries
-    over to the reports' grouping.
+    They add up: counts over parts of the events can be summed, and ``matched``
+    (a driver who was offered the booking) maximised.  Rows whose metadata is not
+    a JSON object are kept with a NULL phase because they still decide whether a
+    booking is broadcast.
     """
-    events = _events_with_meta(tables, facts)
-    offers = offer_rows(tables, facts)
-    per_driver = offers.groupBy("code", "offer_driver_id").agg(F.count(F.lit(1)).alias("offers"))
-    rows = _label_columns(_match(events, per_driver), params)
+    events = _events_with_meta(tables, facts, *more)
+    rows = _label_columns(_match(events, _offers_per_driver(offer_rows(tables, facts))), params)
     is_object = is_json_object(F.col("meta_data"))
     name = F.col("event_name")
     weight = F.coalesce(F.col("offers"), F.lit(1)).cast("bigint")
     category = F.when(is_object, F.col("category"))
     group = F.when(is_object & (F.col("category") == AFTER), F.col("pf_elg_category"))
     counts = [F.sum(F.when(name == n, weight).otherwise(0)).alias(f"n__{n}") for n in params.event_names]
-    reduced = rows.groupBy(
-        "booking_id", category.alias("category"), group.alias("pf_elg_category"), "driver_id"
-    ).agg(
+    return rows.groupBy(*more, "booking_id", category.alias("category"), group.alias("pf_elg_category"), "driver_id").agg(
         *counts,
         F.count_if(name == IMPRESSION).alias("impressions"),
         F.count_if(name == DETAILS_OPEN).alias("opens"),
         F.count(F.lit(1)).alias("rows"),
         F.max(F.col("offers").isNotNull()).alias("matched"),
     )
-    flagged = reduced.withColumn("is_broadcast", F.max("matched").over(Window.partitionBy("booking_id")))
+
+
+def classified_engagement(counts: DataFrame, *more: str) -> DataFrame:
+    """Engagement counts with their booking's ``is_broadcast`` flag and both driver
+    classes; every combination of the columns in ``more`` stands on its own."""
+    flagged = counts.withColumn("is_broadcast", F.max("matched").over(Window.partitionBy("booking_id", *more)))
     return flagged.where(F.col("category").isNotNull()).drop("matched").withColumns({
         "exact_class": F.when(F.col("driver_id").isNotNull(),
                               classify_exact(F.col("impressions"), F.col("opens"), F.col("rows"))),
@@ -190,6 +185,23 @@ def driver_engagement(tables: Tables, params: FareParams, facts: DataFrame) -> D
     })
 
 
+def driver_engagement(tables: Tables, params: FareParams, facts: DataFrame) -> DataFrame:
+    """One row per (booking, cohort, phase, eligibility group, driver).
+
+    The eligibility group is NULL for 'before' rows, whose reports do not
+    split by it.  A NULL driver forms its own group so its events still
+    count.  Per-name counts are weighted (offer fan-out); the class inputs
+    count each event once.
+
+    The events are read and shuffled once: rows are first reduced per
+    (booking, phase, group, driver).  The broadcast flag is then the largest
+    ``matched`` over a booking's reduced rows, a window whose size is bounded by
+    the booking's drivers rather than its events, and the partitioning by booking
+    carries over to the reports' grouping.
+    """
+    return classified_engagement(engagement_counts(tables, params, facts))
+
+
 def booking_event_extract(spark: SparkSession, base_dir: str, params: FareParams | None = None) -> DataFrame:
     """Raw driver events of every booking selected by the booking facts, one
     row per document, before any metadata filter or clock shift."""
@@ -207,23 +219,24 @@ def labelled_events(spark: SparkSession, base_dir: str, params: FareParams | Non
 def stage_counts(tables: Tables, params: FareParams) -> DataFrame:
     """Distinct bookings surviving each of the eight stages of a run.
 
-    1 bookings with an extracted event that has metadata; 2 the same
-    bookings, all looked up for offers; 3 broadcast bookings; 4 non-broadcast
+    1 bookings with an extracted event; 2 those with an event that has metadata,
+    which are looked up for offers; 3 broadcast bookings; 4 non-broadcast
     bookings with JSON-object metadata; 5 and 6 those of stage 4 with a
     'before' / 'after' event; 7 broadcast bookings again; 8 broadcast bookings
     with JSON-object metadata and status 5.
     """
     facts = fare_keys(tables, params)
-    matched = _matched_events(tables, facts)
+    events = _match(_keyed_events(tables, facts), _offers_per_driver(offer_rows(tables, facts)))
+    known = has_value(F.col("meta_data"))
     is_obj = is_json_object(F.col("meta_data"))
-    meta = parse_meta(F.col("meta_data"))
     phase = _phase(F.col("pickup_fare_additions"),
                    shift_minutes(F.col("event_time"), params.clock_offset_minutes),
-                   key_number(meta, "pf", 0.0))
-    # Every flag is a per-booking maximum, so one grouping of the matched
-    # events gives them all, the broadcast flag included.
-    per_booking = matched.groupBy("booking_id").agg(
-        F.max("matched").alias("broadcast"),
+                   key_number(parse_meta(F.col("meta_data")), "pf", 0.0))
+    # Every flag is a per-booking maximum, so one grouping of the events gives
+    # them all, the broadcast flag included.
+    per_booking = events.groupBy("booking_id").agg(
+        F.max(known).alias("known"),
+        F.max(known & F.col("offers").isNotNull()).alias("broadcast"),
         F.max(is_obj).alias("has_object"),
         F.max(is_obj & (phase == BEFORE)).alias("has_before"),
         F.max(is_obj & (phase == AFTER)).alias("has_after"),
@@ -231,6 +244,7 @@ def stage_counts(tables: Tables, params: FareParams) -> DataFrame:
     b, obj = F.col("broadcast"), F.col("has_object")
     totals = per_booking.agg(
         F.count(F.lit(1)).alias("s1"),
+        F.count_if("known").alias("s2"),
         F.count_if(b).alias("s3"),
         F.count_if(~b & obj).alias("s4"),
         F.count_if(~b & F.col("has_before")).alias("s5"),
@@ -239,26 +253,10 @@ def stage_counts(tables: Tables, params: FareParams) -> DataFrame:
     )
     return totals.select(F.inline(F.array(*[
         F.struct(F.lit(stage).alias("stage"), F.col(src).cast("bigint").alias("bookings"))
-        for stage, src in ((1, "s1"), (2, "s1"), (3, "s3"), (4, "s4"), (5, "s5"), (6, "s6"), (7, "s3"), (8, "s8"))
+        for stage, src in ((1, "s1"), (2, "s2"), (3, "s3"), (4, "s4"), (5, "s5"), (6, "s6"), (7, "s3"), (8, "s8"))
     ])))
 
 
-def _matched_events(tables: Tables, facts: DataFrame) -> DataFrame:
-    """Events with metadata, each with its number of matching offer rows
-    (``offers``, NULL when none) and whether it matched (``matched``)."""
-    events = _events_with_meta(tables, facts)
-    offers = offer_rows(tables, facts)
-    per_driver = offers.groupBy("code", "offer_driver_id").agg(F.count(F.lit(1)).alias("offers"))
-    return _match(events, per_driver).withColumn("matched", F.col("offers").isNotNull())
-
-
-def weighted_events_unfiltered(tables: Tables, params: FareParams, facts: DataFrame) -> DataFrame:
-    """Events with metadata and their booking's broadcast flag, before the
-    JSON-object filter."""
-    matched = _matched_events(tables, facts)
-    return matched.join(_broadcast_flags(matched), "booking_id")
-
-
 def stage_booking_counts(spark: SparkSession, base_dir: str, params: FareParams | None = None) -> DataFrame:
     """Distinct bookings surviving each stage of the run, to audit the funnel."""
     return stage_counts(Tables(spark, base_dir), params or FareParams())

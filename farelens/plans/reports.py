@@ -92,8 +92,9 @@ def _check_event_names(params: FareParams, reserved: set[str]) -> None:
         raise ValueError(f"event names collide with report columns: {sorted(clash)}")
 
 
-def build_report(engagement: DataFrame, context: DataFrame, spec: ReportSpec, params: FareParams) -> DataFrame:
-    """One report from the per-driver engagement table."""
+def build_report(engagement: DataFrame, context: DataFrame, spec: ReportSpec, params: FareParams, *more: str) -> DataFrame:
+    """One report from the per-driver engagement table, for every combination of
+    the columns in ``more``, which come first."""
     rows = engagement.where(
         (F.col("is_broadcast") == F.lit(spec.broadcast)) & (F.col("category") == spec.category)
     )
@@ -128,16 +129,17 @@ def build_report(engagement: DataFrame, context: DataFrame, spec: ReportSpec, pa
             _class_count("exact_class", ONLY_IMPRESSION).alias("drivers_with_only_booking_impression"),
         ]
         measures = [total, *events, *classes]
-    out = rows.groupBy(*spec.keys).agg(*measures)
+    keys = [*more, *spec.keys]
+    out = rows.groupBy(*keys).agg(*measures)
     if spec.after:
         # Groups whose rows all have a NULL driver get no row.
         out = out.where(F.col("total_unique_drivers") > 0)
     if spec is BROADCAST_AFTER:
         out = out.drop("total_unique_drivers")
-    metric_columns = [c for c in out.columns if c not in spec.keys]
-    fixed = set(metric_columns).difference(names) | set(CONTEXT_COLUMNS) | set(spec.keys)
+    metric_columns = [c for c in out.columns if c not in keys]
+    fixed = set(metric_columns).difference(names) | set(CONTEXT_COLUMNS) | set(keys)
     _check_event_names(params, fixed)
-    return out.join(context, "booking_id", "left").select(*spec.keys, *metric_columns, *CONTEXT_COLUMNS)
+    return out.join(context, "booking_id", "left").select(*keys, *metric_columns, *CONTEXT_COLUMNS)
 
 
 def engagement_inputs(tables: Tables, params: FareParams) -> tuple[DataFrame, DataFrame]:

@@ -57,6 +57,13 @@ def test_pf_reading(spark):
     assert got == [0.0, 0.0, 0.0, 0.0, None, None, None, 1.0, 30.0]
 
 
+def test_text_around_a_value_is_invalid(spark):
+    texts = ['{"pf":0}] x', "1][2", "1,2", "{} {}", '{"pf":0}]', "[1],[", "", " ", '{"a":1},', "1] //"]
+    assert _values(spark, [(t,) for t in texts], "m string", meta_shape(F.col("m"))) == ["invalid"] * len(texts)
+    good = [' {"pf": 0} ', "\n[1, 2]\t", "-1.5e3", '"],["']
+    assert _values(spark, [(t,) for t in good], "m string", meta_shape(F.col("m"))) == ["object", "array", "number", "string"]
+
+
 def test_metadata_shapes(spark):
     metas = ["{}", "[1]", '"x"', "null", None, "{pf:0", "5", "true", '{"pf": {"a": 1}}']
     rows = spark.createDataFrame([(m,) for m in metas], "m string").select(
