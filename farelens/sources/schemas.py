@@ -42,6 +42,13 @@ SCHEMAS: dict[str, T.StructType] = {
     "dispatch_incentivebookingbroadcast": _schema(
         ("broadcast_booking_id", T.LongType()), ("distance", T.DoubleType()), ("incentive_amount", _MONEY),
     ),
+    "dispatch_bookingarea": _schema(
+        ("booking_id", T.LongType()), ("latitude", T.DoubleType()), ("longitude", T.DoubleType()), ("radius_km", T.DoubleType()),
+    ),
+    "dispatch_driverlocation": _schema(
+        ("id", T.LongType()), ("booking_id", T.LongType()), ("driver_id", T.LongType()), ("located_at", _TS),
+        ("latitude", T.DoubleType()), ("longitude", T.DoubleType()),
+    ),
     "booking_impression": _schema(
         ("_id", T.StringType()), ("booking_id", T.StringType()), ("driver_id", T.LongType()),
         ("event_name", T.StringType()), ("event_time", _TS), ("meta_data", T.StringType()),
@@ -50,6 +57,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "impression_document": _schema(("line_id", T.LongType()), ("document", T.StringType())),
 }
 
-RELATIONAL_TABLES: tuple[str, ...] = tuple(name for name in SCHEMAS if name not in ("booking_impression", "impression_document"))
+# Tables that the apps write; the others belong to the booking database.
+APP_TABLES = ("dispatch_bookingarea", "dispatch_driverlocation", "booking_impression", "impression_document")
+
+RELATIONAL_TABLES: tuple[str, ...] = tuple(name for name in SCHEMAS if name not in APP_TABLES)
 
 EVENT_COLUMNS: tuple[str, ...] = tuple(SCHEMAS["booking_impression"].fieldNames())

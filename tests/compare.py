@@ -14,6 +14,7 @@ TABLES = (
     "app_booking", "app_bookingmodificationlog", "app_bookingfare", "app_bookingassigndetail",
     "settlements_driverearning", "auth_user", "app_cancellationlog", "app_bookingsummary",
     "dispatch_broadcastbooking", "dispatch_incentivebookingbroadcast", "booking_impression",
+    "dispatch_bookingarea", "dispatch_driverlocation",
 )
 
 
