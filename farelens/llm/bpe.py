@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farelens.llm.pieces import cut_at_spaces, in_parts, placed
 from farelens.sources.tables import table_path
 
 # How a text is split before merging; no token spans two matches.
@@ -35,7 +36,6 @@ _LONG_GAP = re.compile(r"\s (?:\s|\Z)")
 
 NONE = 1 << 30
 REMEMBERED = 1_000_000
-TOGETHER = 1 << 22  # characters encoded at a time
 
 
 class RankQueue:
@@ -152,22 +152,32 @@ class ByteBpe:
         ends = (4 * np.cumsum(np.bincount(owner[left], minlength=len(words)))).tolist()
         return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text.  Texts are cut at their spaces, which is where matches
         of the split pattern start, so that each recurring piece is encoded once."""
         if len(self.words) + len(self.pieces) > REMEMBERED:
             self.words.clear()
             self.pieces.clear()
-        find, cut = self.split.findall, []
-        for text in texts:
-            first, *rest = [text] if _LONG_GAP.search(text) else text.split(" ")
-            cut.append((find(first), rest))
-        new = {piece: find(" " + piece) for piece in set().union(*(rest for _, rest in cut)).difference(self.pieces)}
-        words = set().union(*new.values(), *(first for first, _ in cut)).difference(self.words)
+        find = self.split.findall
+        whole = {i: find(text) for i, text in enumerate(texts.to_pylist()) if _LONG_GAP.search(text)}
+        pieces, numbers, first = cut_at_spaces(pc.if_else(pa.array([i in whole for i in range(len(texts))], pa.bool_()), "", texts))
+        # The first piece of a text has no space in front.
+        opening, numbers[first[:-1]] = np.unique(numbers[first[:-1]], return_inverse=True)
+        numbers[first[:-1]] += len(pieces)
+        opening = [find(pieces[i]) for i in opening.tolist()]
+        # A piece of letters is one match.
+        new = {piece: [" " + piece] if piece.isalpha() else find(" " + piece) for piece in pieces if piece not in self.pieces}
+        words = list(set().union(*new.values(), *opening, *whole.values()).difference(self.words))
         self.words.update(zip(words, self.merge([w.encode("utf-8") for w in words])))
-        self.pieces.update((piece, b"".join(map(self.words.__getitem__, found))) for piece, found in new.items())
-        return [np.frombuffer(b"".join((*map(self.words.__getitem__, first), *map(self.pieces.__getitem__, rest))), "<u4")
-                for first, rest in cut]
+
+        def ids(found: list[str]) -> bytes:
+            return self.words[found[0]] if len(found) == 1 else b"".join([self.words[word] for word in found])
+
+        self.pieces.update([(piece, ids(found)) for piece, found in new.items()])
+        rows = placed([*[self.pieces[piece] for piece in pieces], *map(ids, opening)], numbers, first)
+        for i, found in whole.items():
+            rows[i] = np.frombuffer(ids(found), "<u4")
+        return rows
 
     def decode(self, rows: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; NULL for NULL."""
@@ -201,19 +211,6 @@ def _ready(ranks: dict[bytes, int]) -> ByteBpe:
     return _READY[key]
 
 
-def in_parts(texts: pa.Array) -> Iterator[list[str]]:
-    """The texts in order, NULL as empty text, in lists of about ``TOGETHER`` characters."""
-    held, size = [], 0
-    for text in texts:
-        held.append(text.as_py() or "")
-        size += len(held[-1])
-        if size >= TOGETHER:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
-
-
 def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     """Array of the text's token ids; a NULL text has none."""
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from farelens.llm.pieces import PieceMemory
+from farelens.llm.pieces import PieceMemory, in_parts
 from farelens.sources.tables import table_path
 
 SEQUENCE = 2048
 END_OF_DOCUMENT = 1
 GROUP_TOKENS = 1 << 22
+#: A character that stands between pieces encoded in one go, and how many these are.
+MARK = "\N{FACE WITH TEARS OF JOY}"
+JOINED = 200
 
 PIECES = T.StructType([T.StructField(n, T.LongType()) for n in
                        ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")])
@@ -95,8 +98,44 @@ def pack(lengths: list[int], capacity: int = SEQUENCE) -> list[list[tuple[int, i
     return full + [s for s in (packed[k] for k in order) if s]
 
 
-def _ids(tokenizer: Tokenizer):
-    return lambda piece: np.array(tokenizer.encode(piece, add_special_tokens=False).ids, np.uint32).tobytes()
+def piece_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
+    """Encoder of many pieces at once, which costs a third of one call a piece.
+
+    Pieces are joined with ``MARK`` as a word between them and told apart by its
+    id.  Pieces that hold the mark, or all if it is not one token, are encoded
+    one by one.
+    """
+    mark = tokenizer.encode(MARK, add_special_tokens=False).ids
+
+    def encode(pieces: list[str]) -> list[bytes]:
+        ids = {}
+        plain = [p for p in pieces if MARK not in p] if len(mark) == 1 else []
+        groups = [plain[at:at + JOINED] for at in range(0, len(plain), JOINED)]
+        for group, found in zip(groups, tokenizer.encode_batch_fast([f" {MARK} ".join(g) for g in groups], add_special_tokens=False)):
+            found = np.array(found.ids, np.uint32)
+            ends = np.flatnonzero(found == mark[0]).tolist()
+            data = found.tobytes()
+            ids.update((piece, data[4 * a:4 * b]) for piece, a, b in zip(group, [0, *(e + 1 for e in ends)], [*ends, len(found)]))
+        for piece in pieces:
+            if piece not in ids:
+                ids[piece] = np.array(tokenizer.encode(piece, add_special_tokens=False).ids, np.uint32).tobytes()
+        return [ids[piece] for piece in pieces]
+
+    return encode
+
+
+_MEMORIES: dict[str, PieceMemory] = {}
+
+
+def _memory(tokenizer_json: str) -> PieceMemory:
+    """The memory of this tokenizer, kept while the Python worker lives."""
+    if tokenizer_json not in _MEMORIES:
+        _MEMORIES.clear()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer.encode_special_tokens = True
+        _MEMORIES[tokenizer_json] = PieceMemory(piece_encoder(tokenizer))
+    return _MEMORIES[tokenizer_json]
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text",
@@ -108,14 +147,12 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
     piece, ``offset`` those before it in its sequence.  Rows that repeat an id
     are packed as documents of their own.
 
-    The tokenizer must drop white space, which makes the words between spaces
-    independent of each other.
+    The tokenizer must ignore case, drop white space and split letters from
+    punctuation, which makes words independent of what stands around them.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
-        memory = PieceMemory(_ids(tokenizer))
+        memory = _memory(tokenizer_json)
         end = np.array([END_OF_DOCUMENT], np.uint32)
         sequence = TaskContext.get().partitionId() << 40
         names, held, tokens = [], [], 0
@@ -134,14 +171,15 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], PIECES.fieldNames())
 
         for batch in batches:
-            for name, text in zip(batch.column(0), batch.column(1)):
-                words = (text.as_py() or "").replace("\n", " ").split(" ")
-                held.append(np.concatenate((memory.join(words), end)))
-                names.append(name.as_py())
-                tokens += len(held[-1])
-                if tokens >= group_tokens:
-                    yield placed()
-                    names, held, tokens = [], [], 0
+            ids = iter(batch.column(0).to_pylist())
+            for texts in in_parts(batch.column(1)):
+                for found in memory.join(texts):
+                    held.append(np.concatenate((found, end)))
+                    names.append(next(ids))
+                    tokens += len(held[-1])
+                    if tokens >= group_tokens:
+                        yield placed()
+                        names, held, tokens = [], [], 0
         if held:
             yield placed()
 

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,9 +23,9 @@ def test_ids_equal_those_of_tiktoken():
     letters = ["ab  \n\n\t '.,1½²٣éñ́語\x1c\x85 　​tsverd😀E", "aaabbcthe ing!!??--==__"]
     for turn in range(20):
         texts = ["".join(rng.choice(letters[turn % 2]) for _ in range(rng.randint(0, 30))) for _ in range(500)]
-        assert [r.tolist() for r in codec.encode(texts)] == [other.encode_ordinary(t) for t in texts]
+        assert [r.tolist() for r in codec.encode(pa.array(texts))] == [other.encode_ordinary(t) for t in texts]
     long = "a" * 100_000 + "the" * 20_000
-    assert codec.encode([long])[0].tolist() == other.encode_ordinary(long)
+    assert codec.encode(pa.array([long]))[0].tolist() == other.encode_ordinary(long)
 
 
 def test_decoding_gives_the_text_back(spark, odd):
@@ -80,3 +81,26 @@ def test_packing_odd_rows(spark):
     got = packing.pack_documents(docs, packing.word_tokenizer())
     assert got.agg(F.sum("length")).first()[0] == 9004
     assert packing.pack_documents(docs.limit(0), packing.word_tokenizer()).count() == 0
+
+
+def test_pieces_encoded_together_equal_single_ones():
+    tokenizer = Tokenizer.from_str(packing.word_tokenizer())
+    tokenizer.encode_special_tokens = True
+    rng = random.Random(6)
+    letters = f"abcdeÉΣσ　\t'.,1½é́語😀{packing.MARK}<|endoftext|>"
+    pieces = ["", packing.MARK, "İ", *{"".join(rng.choices(letters, k=rng.randint(1, 12))) for _ in range(3000)}]
+    want = [np.array(tokenizer.encode(p, add_special_tokens=False).ids, np.uint32).tobytes() for p in pieces]
+    assert packing.piece_encoder(tokenizer)(pieces) == want
+
+
+def test_remembered_pieces_equal_whole_texts():
+    tokenizer = Tokenizer.from_str(packing.word_tokenizer())
+    tokenizer.encode_special_tokens = True
+    rng = random.Random(8)
+    texts = ["", "क़, É. é, İ. ẞ! ß; It's 's. IT'S! don't. a.b., Ǆ. x́.", "Word, word. WORD! word " + "long" * 40 + "."]
+    texts += ["".join(rng.choices("abIÉé́İ .,;'!s\n\t1क़", k=40)) for _ in range(2000)]
+    memory = packing.PieceMemory(packing.piece_encoder(tokenizer), most=3000)
+    for at in range(0, len(texts), 100):
+        part = texts[at:at + 100]
+        want = [tokenizer.encode(t, add_special_tokens=False).ids for t in part]
+        assert [r.tolist() for r in memory.join(pa.array(part))] == want
