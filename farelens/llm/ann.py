@@ -7,8 +7,10 @@ at least one substring, so looking up all substring values that near finds every
 code within the radius.  The radius grows until it holds enough codes, and those
 are ranked by their exact inner products.
 
-Index and queries are cut into blocks and every pair of blocks is searched by one
-task, which bounds its memory; the best of all blocks are merged.
+Codes tell directions apart, not lengths, so the index is cut into blocks of vectors
+of nearly the same length, within which the nearest directions have the largest
+products.  Every block of queries meets every block of the index in one task, which
+bounds its memory; the best of all blocks are merged.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ ROTATIONS = 4
 PART_BITS = 16
 INDEX_BLOCK = 8192
 QUERY_BLOCK = 4096
+#: Vectors of one block differ in length by at most this factor.
+LENGTH_STEP = 1.05
 
 FOUND = T.StructType([T.StructField("query_id", T.LongType()), T.StructField("vec_id", T.LongType()), T.StructField("score", T.DoubleType())])
 
@@ -133,12 +137,19 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS,
         return pa.table({n: np.concatenate([np.zeros(0, t), *out[n]]) for n, t in
                          (("query_id", np.int64), ("vec_id", np.int64), ("score", np.float64))})
 
-    blocks = -(-lengths["count"] // INDEX_BLOCK)
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    # Rounded, so that vectors of length 1 do not fall on an edge.
+    rows = rows.withColumn("step", F.round(F.log(F.greatest(norm, F.lit(1e-300))) / math.log(LENGTH_STEP)).cast("int"))
+    steps, blocks = [], 0
+    for step, count in sorted(map(tuple, rows.groupBy("step").count().collect())):  # as many as there are lengths, not rows
+        steps.append((step, blocks, -(-count // INDEX_BLOCK)))
+        blocks += steps[-1][2]
+    steps = rows.sparkSession.createDataFrame(steps, "step int, first int, parts int")
     asking = rows.filter("asks").select("vec_id", "vector")
     query_blocks = max(1, -(-asking.count() // QUERY_BLOCK))
     place = F.xxhash64("vec_id", F.lit(1))
     left = asking.withColumn("q", F.pmod(place, F.lit(query_blocks)).cast("int")).withColumn("b", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    right = rows.select("vec_id", "vector").withColumn("b", F.pmod(place, F.lit(blocks)).cast("int")).withColumn(
+    right = rows.join(steps, "step").select(F.col("vec_id").alias("vec_id"), F.col("vector").alias("vector"), (F.col("first") + F.pmod(place, F.col("parts"))).cast("int").alias("b")).withColumn(
         "q", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
     found = left.groupBy("q", "b").cogroup(right.groupBy("q", "b")).applyInArrow(search, FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

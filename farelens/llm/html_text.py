@@ -3,7 +3,8 @@
 A page is read as a flat row of text blocks.  A decision tree decides block by
 block whether it belongs to the article, from its place in the markup, its
 number of words, its share of linked words and the same two figures of the
-blocks before and after it.  The tree is trained on the small table below.
+blocks before and after it.  The tree is trained on the small table below.  On
+pages that do not mark their article, short lines stay with the text they stand in.
 """
 
 from __future__ import annotations
@@ -53,10 +54,15 @@ LABELLED_BLOCKS = [
     (0, 13, 0.2, 3, 1.0, 40, 0.2, 0), (0, 5, 0.49, 20, 1.0, 3, 0.49, 0), (0, 1, 0.4, 45, 0.0, 40, 0.22, 0),
 ]
 
+# Words that make a text where a page has short lines only.
+SHORTEST_TEXT = 5
+
 # Elements that end a block of text.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split())
+# Of these, elements that hold a line or paragraph of what they stand in.
+LINE_TAGS = frozenset("address blockquote caption center dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary td th".split())
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never shown as text of the page.
 HIDDEN_TAGS = frozenset("button canvas datalist head iframe noscript object select svg template".split())
@@ -68,7 +74,9 @@ OTHER_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "gdpr masthead menu modal nav navbar navigation newsletter notice notification popup promo related share sharing sidebar "
     "social sponsor sponsored subscribe subscription toolbar widget widgets".split())
-# Of these, the names of parts that hold articles of their own, such as comments and teasers.
+# Names of adverts, which are also cut out of paragraphs.
+ADVERT_NAMES = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+# Of the other names, those of parts that hold articles of their own, such as comments and teasers.
 OTHER_ARTICLES = frozenset("comment comments disqus related".split())
 # Elements that may stand in a head; any other tag and any text ends it, since </head> may be left out.
 HEAD_TAGS = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
@@ -86,9 +94,15 @@ _WORD = re.compile(r"[a-z]+")
 
 @dataclass
 class Block:
-    """A run of text between two block-level tags."""
+    """A run of text between two block-level tags.
+
+    ``frames`` are the open parts that may either lie beside the article or be a
+    frame around it, and ``box`` is the element whose lines these are.
+    """
 
     place: int
+    frames: tuple[int, ...] = ()
+    box: int = 0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -124,11 +138,19 @@ def _beside(tag: str, more: str, in_article: bool) -> int:
     return found
 
 
+def _cut_out(more: str) -> bool:
+    """Whether an element within a line is an advert or not shown."""
+    return _beside("span", more, True) == -3 or any(
+        name.lower() in ("class", "id") and ADVERT_NAMES.intersection(_WORD.findall("".join(values).lower())) for name, *values in _NAMES.findall(more))
+
+
 def text_blocks(page: str) -> list[Block]:
     """The page's non-empty blocks in order."""
     blocks, at = [Block(0)], 0
-    stack: list[tuple[str, int, int, bool]] = []  # tag, place (below -1 as in _beside), links open, hidden
-    place, links, hidden = 0, 0, False
+    stack: list[tuple] = []  # a tag and the state outside its element
+    place, links, hidden, frames, box = 0, 0, False, (), 0  # place below -1 as in _beside
+    held: dict[int, int] = {}  # words in each possible frame
+    titled: set[int] = set()  # possible frames that hold the page's title
 
     def say(text: str) -> None:
         if hidden and stack[-1][0] == "head" and text.strip():
@@ -137,14 +159,14 @@ def text_blocks(page: str) -> list[Block]:
             text = html.unescape(text) if "&" in text else text
             # A part's place is that of its text, so an advert inside a paragraph is cut out of it.
             if blocks[-1].place != max(place, -1) and text.strip():
-                blocks.append(Block(max(place, -1)))
+                blocks.append(Block(max(place, -1), frames, box))
             blocks[-1].parts.append(text)
             if links:
                 blocks[-1].linked += len(text.split())
 
     def close(depth: int) -> None:
-        nonlocal place, links, hidden
-        _, place, links, hidden = stack[depth]
+        nonlocal place, links, hidden, frames, box
+        _, place, links, hidden, frames, box = stack[depth]
         del stack[depth:]
 
     for found in _MARKUP.finditer(page):
@@ -156,7 +178,7 @@ def text_blocks(page: str) -> list[Block]:
         if tag == "br":
             say(" ")
         if tag in BLOCK_TAGS:
-            blocks.append(Block(max(place, -1)))
+            blocks.append(Block(max(place, -1), frames, box))
         if not tag or tag in EMPTY_TAGS:
             continue
         if found["end"]:
@@ -171,18 +193,38 @@ def text_blocks(page: str) -> list[Block]:
                     break
                 if stack[depth][0] in BLOCK_TAGS:
                     break
-            stack.append((tag, place, links, hidden))
+            stack.append((tag, place, links, hidden, frames, box))
             links += tag == "a"
             hidden = hidden or tag in HIDDEN_TAGS
+            if tag not in BLOCK_TAGS:
+                hidden = hidden or bool(found["more"]) and _cut_out(found["more"])
+                continue
+            if tag not in LINE_TAGS:
+                box = found.start()
+            if tag == "h1":
+                titled.update(frames)
             beside = _beside(tag, found["more"], place > 0) if place > -3 else 0
             if beside:
+                if place <= 0 and beside > -3:
+                    frames = (*frames, found.start() * 2 + (beside == -2))
                 place = min(place, beside)
             elif tag in ARTICLE_TAGS and place > (-3 if tag == "main" else -2):
                 place = 1
         if tag in BLOCK_TAGS:
-            blocks[-1].place = max(place, -1)
+            blocks[-1].place, blocks[-1].frames, blocks[-1].box = max(place, -1), frames if place > -3 else (), box
     say(page[at:])
-    return [b for b in blocks if b.text()]
+    blocks = [b for b in blocks if b.text()]
+    if not any(b.place > 0 for b in blocks):
+        # A part with most of the page's words is a frame; one that may hold other articles only if the title is in it.
+        sizes = [b.text().count(" ") + 1 for b in blocks]
+        for block, words in zip(blocks, sizes):
+            for frame in block.frames:
+                held[frame] = held.get(frame, 0) + words
+        around = {f for f, words in held.items() if 2 * words > sum(sizes) and (f % 2 == 0 or f in titled)}
+        for block in blocks:
+            if block.frames and around.issuperset(block.frames):
+                block.place = 0
+    return blocks
 
 
 def grow_tree(rows: np.ndarray, labels: np.ndarray):
@@ -220,16 +262,25 @@ def main_text(page: str, tree) -> str:
         words = text.count(" ") + 1
         figures.append((words, min(block.linked / words, 1.0)))
     figures.append((0, 0.0))
-    kept = []
-    for i, (block, text) in enumerate(zip(blocks, texts)):
+    kept, by_box = [], {}
+    for i, block in enumerate(blocks):
         # Where an article is marked, unmarked text lies beside it.
         place = block.place or -int(marked)
         row, node = (place, *figures[i + 1], *figures[i], *figures[i + 2]), tree
         while isinstance(node, tuple):
             node = node[2] if row[node[0]] < node[1] else node[3]
-        if node:
-            kept.append(text)
-    return "\n".join(kept)
+        kept.append(bool(node))
+        if not place:
+            words = by_box.setdefault(block.box, [0, 0])
+            words[node] += row[1]
+    most = max(by_box.values(), key=sum, default=None) if not any(kept) else None
+    for i, block in enumerate(blocks):
+        # Lines without many links stay with the text around them.  On a page of
+        # short lines only, the text is where most of them are.
+        if not marked and not block.place and not kept[i] and figures[i + 1][1] < 0.5:
+            words = by_box[block.box]
+            kept[i] = words[1] > words[0] or words is most and sum(words) >= SHORTEST_TEXT
+    return "\n".join(text for text, keep in zip(texts, kept) if keep)
 
 
 def extract_main_text(page: Column) -> Column:

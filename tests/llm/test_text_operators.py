@@ -2,8 +2,10 @@
 
 import gzip
 import hashlib
+import re
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from farelens.llm import ann, chat, fingerprint, html_text, warc
@@ -111,6 +113,37 @@ def test_articles_in_frames_named_like_side_parts():
     assert html_text.main_text(page, tree) == "A title\nSome words."
 
 
+def test_pages_without_article_marks(sf01):
+    """The given pages all mark their article; without these marks, and with a form or
+    a named frame around everything, nearly all of them keep the same text."""
+    tree = html_text.trained_tree()
+    pages = pd.read_parquet(f"{sf01}/pages.parquet").html.fillna("")
+    want = [html_text.main_text(p, tree) for p in pages]
+    for start, end in (("", ""), ("<form id=aspnetForm>", "</form>"), ("<div class='layout has-sidebar'><form>", "</form></div>")):
+        plain = [re.sub(r"<(/?)(article|main)\b", r"<\1div", p).replace("</body>", f"{end}</body>") for p in pages]
+        got = [html_text.main_text(re.sub(r"(<body[^>]*>)", rf"\1{start}", p), tree) for p in plain]
+        assert sum(a == b for a, b in zip(got, want)) >= 0.95 * len(want)
+        assert not any(a == "" and len(b.split()) > 5 for a, b in zip(got, want))
+
+
+def test_parts_within_a_line_stay_in_it():
+    tree = html_text.trained_tree()
+    line = ("Some words <span class=social>and more</span> of <a class=related href=x>a story</a><span class=ad> Buy now!</span>"
+            "<i style='display:none'>hidden</i> that goes on <b id=menu>for</b> a while, with enough words to be a text of its own.")
+    want = "Some words and more of a story that goes on for a while, with enough words to be a text of its own."
+    for start in ("<article><p>", "<div><p>", "<div>"):
+        assert html_text.main_text(start + line, tree) == want
+    story = "<div><h1>A short story</h1><p>It began.</p><p>It ended.</p></div>"
+    assert html_text.main_text(f"<ul><li><a href=a>Home</a><li><a href=b>News</a></ul>{story}", tree) == "A short story\nIt began.\nIt ended."
+
+
+def test_null_and_empty_pages(spark):
+    pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p>"), (4, "<article>x")], "n int, html string")
+    got = pages.select("n", html_text.extract_main_text(F.col("html")).alias("text"))
+    assert sorted(map(tuple, got.collect())) == [(1, ""), (2, ""), (3, ""), (4, "x")]
+    assert pages.limit(0).select(html_text.extract_main_text(F.col("html"))).count() == 0
+
+
 def test_lists_of_links_belong_to_their_article():
     def links(*texts):
         return "<ul>" + "".join(f"<li><a href=x>{t}</a>" for t in texts) + "</ul>"
@@ -168,6 +201,19 @@ def test_neighbours_against_all_pairs(spark, sf01):
     assert hits / (20 * len(asked)) > 0.95
 
 
+def test_neighbours_of_unequal_length(spark):
+    rng = np.random.default_rng(11)
+    points = rng.normal(size=(8000, 32)) * rng.lognormal(0, 0.7, (8000, 1))
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": range(8000), "embedding": points.tolist()}))
+    got = ann.nearest_neighbours(table, F.col("vec_id") % 80 == 0).toPandas().groupby("query_id").vec_id.agg(set)
+    hits = 0
+    for q in range(0, 8000, 80):
+        scores = points @ points[q]
+        scores[q] = -np.inf
+        hits += len(got[q] & set(np.argsort(-scores)[:20].tolist()))
+    assert hits / 2000 > 0.9
+
+
 def test_unusable_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.5, 0.0]), (3, [1.0, 0.0]), (4, None), (5, [0.0, 0.0]), (6, [float("nan"), 1.0]),
             (7, [None, 1.0]), (8, [float("inf"), 1.0]), (9, [1.0]), (20, [0.0, 1.0]), (None, [1.0, 0.0]), (40, None)]
