@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farelens.functions.clock import minutes_between, shift_minutes
 from farelens.functions.metadata import key_kind, key_number, key_string, meta_shape, parse_meta
 from farelens.operators.dedup import one_row_per_document
 from farelens.session import scratch_path
-from farelens.sources.schemas import EVENT_COLUMNS
+from farelens.sources.schemas import EVENT_COLUMNS, SCHEMAS
 from farelens.sources.sinks import folder_names, write_parquet
 from farelens.sources.tables import Tables
 
@@ -130,17 +131,25 @@ def ingest_events(events: DataFrame, table_dir: str) -> None:
     """
     out = clean_events(events).withColumn("received_date", F.to_date("received_at"))
     if folder_names(events.sparkSession, table_dir):
-        held = events.sparkSession.read.parquet(table_dir).select("received_date", "_id")
+        # One value a day; only these partitions are read.
+        days = [r[0] for r in events.select(F.to_date("received_at")).distinct().collect()]
+        held = _event_table(events.sparkSession, table_dir).filter(F.col("received_date").isin(days)).select("received_date", "_id")
         out = out.join(held, ["received_date", "_id"], "left_anti")
     out.write.mode("append").partitionBy("received_date").parquet(table_dir)
 
 
+def _event_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stored table, read with its schema because an empty one has no files."""
+    fields = [*SCHEMAS["booking_impression"].fields, T.StructField("meta_shape", T.StringType()), T.StructField("pf", T.DoubleType()),
+              T.StructField("pf_elg", T.DoubleType()), T.StructField("event_date", T.DateType()), T.StructField("received_date", T.DateType())]
+    return spark.read.schema(T.StructType(fields)).parquet(table_dir)
+
+
 def ingest_booking_impression(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """Load raw event files into the clean event table and return the table."""
     table_dir = table_dir or scratch_path(spark, "event-table")
     ingest_events(Tables(spark, base_dir).booking_impression, table_dir)
-    columns = [*EVENT_COLUMNS, "meta_shape", "pf", "pf_elg", "event_date"]
-    return spark.read.parquet(table_dir).select(*columns)
+    return _event_table(spark, table_dir).drop("received_date")
 
 
 def with_occurrence(events: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:

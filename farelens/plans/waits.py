@@ -14,6 +14,9 @@ from farelens.plans.bookings import fare_facts, fare_keys
 from farelens.plans.events import broadcast_bookings
 from farelens.sources.tables import Tables
 
+#: Tasks over which the events of one booking are spread.
+DRIVER_PARTS = 16
+
 
 def waiting_curve(waits: DataFrame) -> DataFrame:
     """Share of bookings still waiting after each minute in which one was assigned.
@@ -52,8 +55,8 @@ def engagement_by_fare_step(spark: SparkSession, base_dir: str, params: FarePara
     """Per booking and fare level, the drivers who saw or opened it while that
     fare was in force.  Step 0 is the time before the first fare.
 
-    Events meet their step in a join on the booking, which adaptive execution
-    splits for a hot booking, and are then reduced per driver.
+    Events meet their step in a join on the booking and a part of its drivers, so a
+    hot booking is spread over several tasks, and are then reduced per driver.
     """
     params = params or FareParams()
     tables = Tables(spark, base_dir)
@@ -73,7 +76,9 @@ def engagement_by_fare_step(spark: SparkSession, base_dir: str, params: FarePara
     events = events.withColumn("at", shift_minutes(F.col("event_time"), params.clock_offset_minutes))
     in_force = ((F.col("started_at").isNull() | (F.col("at") >= F.col("started_at")))
                 & (F.col("ended_at").isNull() | (F.col("at") < F.col("ended_at"))))
-    per_driver = events.join(steps, "booking_id").where(in_force).groupBy("booking_id", "driver_id", "step").agg(
+    parts = steps.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(DRIVER_PARTS - 1))))
+    events = events.withColumn("part", F.pmod(F.xxhash64("driver_id"), F.lit(DRIVER_PARTS)).cast("int"))
+    per_driver = events.join(parts, ["booking_id", "part"]).where(in_force).groupBy("booking_id", "driver_id", "step").agg(
         F.count("*").alias("events"), F.max(F.coalesce(F.col("event_name") == DETAILS_OPEN, F.lit(False))).alias("opened"))
     earliest = F.min("step").over(Window.partitionBy("booking_id", "driver_id"))
     known = F.col("driver_id").isNotNull()
