@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelens.llm.pieces import cut_at_spaces, in_parts, placed
+from farelens.llm.pieces import cut_at_spaces, cut_punctuation, in_parts, placed
 from farelens.sources.tables import table_path
 
 # How a text is split before merging; no token spans two matches.
@@ -103,7 +103,6 @@ class ByteBpe:
         for side in (self.pairs >> 32, self.pairs & 0xFFFFFFFF):
             self.opens[side[self.merged < side]] = True
         self.words: dict[str, bytes] = {}  # ids of pre-tokens
-        self.pieces: dict[str, bytes] = {}  # ids of what follows a space, with the space
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Ranks of the merged pairs; ``NONE`` for pairs that do not merge."""
@@ -152,31 +151,33 @@ class ByteBpe:
         ends = (4 * np.cumsum(np.bincount(owner[left], minlength=len(words)))).tolist()
         return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
+    def matches(self, piece: str) -> list[str]:
+        """Matches of the split pattern in a space and the piece after it."""
+        word, end = cut_punctuation(piece)
+        if end:
+            return [" " + word, end]
+        return [" " + piece] if piece.isalpha() else self.split.findall(" " + piece)
+
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text.  Texts are cut at their spaces, which is where matches
-        of the split pattern start, so that each recurring piece is encoded once."""
-        if len(self.words) + len(self.pieces) > REMEMBERED:
+        of the split pattern start, so that each recurring piece is split once."""
+        if len(self.words) > REMEMBERED:
             self.words.clear()
-            self.pieces.clear()
-        find = self.split.findall
-        whole = {i: find(text) for i, text in enumerate(texts.to_pylist()) if _LONG_GAP.search(text)}
+        whole = {i: self.split.findall(text) for i, text in enumerate(texts.to_pylist()) if _LONG_GAP.search(text)}
         pieces, numbers, first = cut_at_spaces(pc.if_else(pa.array([i in whole for i in range(len(texts))], pa.bool_()), "", texts))
         # The first piece of a text has no space in front.
         opening, numbers[first[:-1]] = np.unique(numbers[first[:-1]], return_inverse=True)
         numbers[first[:-1]] += len(pieces)
-        opening = [find(pieces[i]) for i in opening.tolist()]
-        # A piece of letters is one match.
-        new = {piece: [" " + piece] if piece.isalpha() else find(" " + piece) for piece in pieces if piece not in self.pieces}
-        words = list(set().union(*new.values(), *opening, *whole.values()).difference(self.words))
-        self.words.update(zip(words, self.merge([w.encode("utf-8") for w in words])))
-
-        def ids(found: list[str]) -> bytes:
-            return self.words[found[0]] if len(found) == 1 else b"".join([self.words[word] for word in found])
-
-        self.pieces.update([(piece, ids(found)) for piece, found in new.items()])
-        rows = placed([*[self.pieces[piece] for piece in pieces], *map(ids, opening)], numbers, first)
-        for i, found in whole.items():
-            rows[i] = np.frombuffer(ids(found), "<u4")
+        found = [*map(self.matches, pieces), *(self.split.findall(pieces[i]) for i in opening.tolist())]
+        new = list(set().union(*found, *whole.values()).difference(self.words))
+        self.words.update(zip(new, self.merge([w.encode("utf-8") for w in new])))
+
+        def ids(words: list[str]) -> bytes:
+            return self.words[words[0]] if len(words) == 1 else b"".join([self.words[word] for word in words])
+
+        rows = placed(list(map(ids, found)), numbers, first)
+        for i, words in whole.items():
+            rows[i] = np.frombuffer(ids(words), "<u4")
         return rows
 
     def decode(self, rows: pa.ListArray) -> pa.Array:

@@ -47,7 +47,7 @@ def placed(ids: list[bytes], numbers: np.ndarray, first: np.ndarray) -> list[np.
     return np.split(np.frombuffer(b"".join(ids), "<u4")[source], ends[first[1:-1]])
 
 
-def _cut(piece: str) -> tuple[str, str]:
+def cut_punctuation(piece: str) -> tuple[str, str]:
     """A piece and nothing, or a word of plain letters and the punctuation after it."""
     word = piece.rstrip(PUNCTUATION)
     return (word, piece[len(word):]) if word.isalpha() and max(word) < "Ā" else (piece, "")
@@ -65,7 +65,7 @@ class PieceMemory:
         if len(self.ids) >= self.most:
             self.ids.clear()
         pieces, numbers, first = cut_at_spaces(pc.replace_substring(pc.ascii_lower(texts), "\n", " "))
-        unknown = {piece: _cut(piece) for piece in pieces if piece not in self.ids}
+        unknown = {piece: cut_punctuation(piece) for piece in pieces if piece not in self.ids}
         new = list({part for cut in unknown.values() for part in cut}.difference(self.ids))
         self.ids.update(zip(new, self.encode(new)))
         self.ids.update([(piece, self.ids[word] + self.ids[end]) for piece, (word, end) in unknown.items() if end])
