@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 import numpy as np
 
 from farelens.plans import approx, customers, event_audit
+from farelens.plans.bookings import booking_fare_facts
 from tests.compare import duckdb_rows
 
 
@@ -118,3 +121,30 @@ def test_identity_components_match_union_find(spark, sf01):
         for u in users:
             assert got.loc[u, "component_id"] == min(users)
             assert got.loc[u, "component_size"] == len(users)
+
+
+def test_assign_minutes_quantiles_within_bounds(spark, sf01):
+    got = approx.approx_assign_minutes_quantiles(spark, sf01).toPandas().set_index("city_id")
+    facts = booking_fare_facts(spark, sf01).where("driver_assigned_at is not null").toPandas()
+    minutes = (facts["driver_assigned_at"] - facts["pickup_fare_additions"]).dt.total_seconds() / 60
+    cities = dict(list(minutes.groupby(facts["city_id"])))
+    assert set(cities) == set(got.index)
+    for city, values in cities.items():
+        assert got.loc[city, "bookings"] == len(values)
+        for name, q in (("p50", 0.5), ("p90", 0.9)):
+            assert _rank_ok(values.to_numpy(), got.loc[city, name], q, 0.01 + 1 / len(values))
+
+
+def test_name_cleanup(spark, sf01):
+    rows = {r.id: r for r in customers.customer_name_cleanup(spark, sf01).collect()}
+    raw = duckdb_rows("SELECT id, first_name, last_name FROM auth_user", sf01)
+
+    def clean(name):
+        return " ".join(unicodedata.normalize("NFC", name).split()) or None if isinstance(name, str) else None
+
+    assert len(rows) == len(raw) and any(r.name_changed for r in rows.values())
+    for user, first, last in raw.itertuples(index=False):
+        parts = [clean(first), clean(last)]
+        same = [a == (b if isinstance(b, str) else None) for a, b in zip(parts, (first, last))]
+        assert [rows[user].first_name, rows[user].last_name] == parts
+        assert rows[user].full_name == (" ".join(filter(None, parts)) or None) and rows[user].name_changed == (not all(same))

@@ -10,7 +10,7 @@ import pytest
 from farelens.params import FareParams
 from farelens.plans.events import booking_event_extract
 from farelens.plans.reports import REPORTS, _report, report_file_name
-from farelens.plans.run import EVENT_EXTRACT_FILE, fare_engagement_run
+from farelens.plans.run import EVENT_EXTRACT_FILE, fare_engagement_run, monthly_report_backfill
 from farelens.sources.sinks import CSV_OPTIONS
 
 
@@ -38,6 +38,16 @@ def test_empty_range_gives_header_only_outputs(spark, sf001, scratch):
     assert back.count() == 0 and back.columns[0] == "booking_id"
 
 
+def test_backfill_equals_a_run_of_each_month(spark, sf001, scratch):
+    got = {}
+    for r in monthly_report_backfill(spark, sf001, f"{scratch}/months").collect():
+        got.setdefault(f"{r.month:%Y-%m}", {})[r.output] = r.rows
+    assert "2025-06" in got and sum(got["2025-06"].values()) > 0
+    june = fare_engagement_run(spark, sf001, f"{scratch}/june", FareParams(start="2025-06-01", end="2025-06-30")).collect()
+    assert got["2025-06"] == {r.output: r.rows for r in june}
+    assert sorted(f"month={m}" for m in got) == sorted(os.listdir(f"{scratch}/months"))
+
+
 @pytest.mark.parametrize("start,end", [("2025-06-30", "2025-06-01"), ("2025-6-1", "2025-06-30"), ("x", "y")])
 def test_dates_are_checked_before_reading(start, end):
     with pytest.raises(ValueError):
