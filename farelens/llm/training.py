@@ -24,13 +24,17 @@ def labelled_sample(labels: DataFrame, docs: DataFrame, per_label: int, id_col:
     """Texts of at most ``per_label`` ids of each label, as ``label, text``.
 
     ``labels`` has the columns ``id`` and ``label``; held-out ids and NULLs are
-    left out.  Ids are taken in hash order.  Up to 1,000 a label Spark applies
-    the limit before its shuffle, so a frequent label costs no more than a rare
-    one.
+    left out.  Ids are taken in hash order.  Before they are ranked, ids whose
+    hash is too high for the label's size are left out, so that about twice
+    ``per_label`` rows of a label reach one task, however frequent it is.
     """
     order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
     usable = labels.filter(F.col("id").isNotNull() & F.col("label").isNotNull() & ~is_held_out("id"))
-    picked = usable.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= per_label).select("id", "label")
+    # One row a label; a model has weights for each, so they are few.
+    sizes = usable.groupBy("label").agg(F.count("*").alias("size"))
+    rank = (F.xxhash64("id") / 2.0**64 + 0.5) * F.col("size")
+    near = usable.join(F.broadcast(sizes), "label").filter(rank <= 2 * per_label + 100)
+    picked = near.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= per_label).select("id", "label")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("text is not null")
     # At most per_label rows a label: small enough for every executor.
     return texts.join(F.broadcast(picked), "id").select("id", "label", "text")

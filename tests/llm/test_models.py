@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from farelens.llm import language, quality
-from farelens.llm.training import Ftrl
+from farelens.llm.training import Ftrl, is_held_out, labelled_sample
 
 
 def _read(spark, folder, name):
@@ -63,3 +63,12 @@ def test_weak_evidence_leaves_weights_at_zero():
         learner.update(at, learner.weights(at), np.array([0.1, -1.0, 1.0]))
     w = learner.weights()
     assert w[0] == 0 and w[1] > 0 > w[2]
+
+
+def test_sample_of_a_frequent_label(spark):
+    """Made-up labels, one of which has nearly all rows: the first ids by hash are taken, as when ranking all."""
+    docs = spark.range(60_000).select("id", F.lit("text").alias("text"))
+    labels = docs.select("id", F.when(F.col("id") % 6000 == 0, "rare").otherwise("frequent").alias("label"))
+    got = labelled_sample(labels, docs, 50, "id").groupBy("label").agg(F.collect_set("id").alias("ids")).collect()
+    usable = labels.filter(~is_held_out("id")).select("id", "label", F.xxhash64("id").alias("h")).toPandas().sort_values(["h", "id"])
+    assert {r.label: set(r.ids) for r in got} == {label: set(rows["id"][:50]) for label, rows in usable.groupby("label")}
