@@ -47,17 +47,20 @@ class QuietBookings(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         added, alerted = self.fare.get() or (None, False)
-        earliest = added
+        earliest, opens = added, {}
+        # Most bookings have a few rows, for which plain loops are faster than frames.
         for part in rows:
-            if alerted:
-                continue
-            times = part["added"].dropna()
-            if len(times):
-                earliest = int(times.min()) if earliest is None else min(earliest, int(times.min()))
-            opens = part.dropna(subset=["slot"]).groupby("slot").agg({"first": "min", "last": "max"})
-            for slot, first, last in opens.astype("int64").itertuples():
-                known = self.opens.getValue((int(slot),)) if self.opens.containsKey((int(slot),)) else (first, last)
-                self.opens.updateValue((int(slot),), (min(int(first), known[0]), max(int(last), known[1])))
+            for fare, slot, first, last in zip(*(part[c].tolist() for c in ("added", "slot", "first", "last"))):
+                if pd.notna(fare):
+                    earliest = int(fare) if earliest is None else min(earliest, int(fare))
+                else:
+                    known = opens.get(int(slot), (int(first), int(last)))
+                    opens[int(slot)] = min(int(first), known[0]), max(int(last), known[1])
+        if alerted:
+            return
+        for slot, (first, last) in opens.items():
+            known = self.opens.getValue((slot,)) or (first, last)
+            self.opens.updateValue((slot,), (min(first, known[0]), max(last, known[1])))
         if earliest != added:
             self.fare.update((earliest, False))
             yield from self._decide(key, timerValues)
@@ -78,9 +81,11 @@ class QuietBookings(StatefulProcessor):
             yield pd.DataFrame({"booking_id": [key[0]], "added": [added], "due": [due]})
 
     def _opened(self, start: int, end: int) -> bool:
-        slot = start // WAIT
-        return ((self.opens.containsKey((slot,)) and self.opens.getValue((slot,))[1] >= start)
-                or (self.opens.containsKey((slot + 1,)) and self.opens.getValue((slot + 1,))[0] <= end))
+        own = self.opens.getValue((start // WAIT,))
+        if own and own[1] >= start:
+            return True
+        following = self.opens.getValue((start // WAIT + 1,))
+        return bool(following) and following[0] <= end
 
 
 def quiet_bookings(log: DataFrame, events: DataFrame, bookings: DataFrame, params: FareParams) -> DataFrame:
