@@ -1,121 +1,122 @@
-"""Alerts for bookings that no driver opened soon after their fare was added."""
+"""Alerts for bookings that no driver opened soon after their fare was added.
 
-from __future__ import annotations
+Every batch of the stream is reduced to a few rows per booking, which are added to
+a history kept beside the checkpoint.  The bookings whose wait ended with the
+batch are then compared with that history by plain joins.
+
+A batch that is repeated after a failure adds the same rows again.  That changes
+nothing: the history is only asked for first and last times, and a booking that
+is in the alert table does not alert again.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from farelens.functions.clock import as_wall_clock, epoch_micros, shift_minutes
 from farelens.params import DETAILS_OPEN, FareParams
-from farelens.streaming.sinks import start_append
-from farelens.streaming.sources import keep_state_on_disk, table_stream
+from farelens.sources.sinks import folder_names, read_pointer, write_pointer
+from farelens.streaming.sources import table_stream
 
 #: How long dispatch waits for a driver to open the booking, in microseconds.
 WAIT = 10 * 60 * 1_000_000
 
-_INPUT = "booking_id string, added long, slot long, first long, last long"
-_ALERT = "booking_id string, added long, due long"
+_HISTORY = "booking_id string, slot long, added long, first long, last long, batch long"
+_ALERTS = "booking_id string, fare_added_at timestamp_ntz, alert_at timestamp_ntz"
 
 
-def opens_per_slot(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """First and last open of each booking in every ten-minute slot.
+def fares_and_events(log: DataFrame, events: DataFrame, bookings: DataFrame, params: FareParams) -> DataFrame:
+    """Fare additions (``added``) and events (``arrived``, and ``opened`` for opens)
+    by public booking code, in microseconds of the booking clock.
 
-    That is all an alert needs: a wait that starts within a slot ends in the
-    next one, so an open falls into it when the slot's last open is not before
-    the start or the next slot's first open is not after the end.  Reducing
-    before the shuffle keeps a hot booking small.
-    """
-    for rows in batches:
-        opens = rows[rows["event_name"] == DETAILS_OPEN]
-        slots = opens.groupby(["booking_id", opens["arrived"] // WAIT])["arrived"].agg(["min", "max"]).reset_index()
-        slots.columns = ["booking_id", "slot", "first", "last"]
-        yield slots.assign(added=pd.array([None] * len(slots), "Int64"))[["booking_id", "added", "slot", "first", "last"]]
-
-
-class QuietBookings(StatefulProcessor):
-    """Per booking: when its fare was first added, whether it alerted, and its
-    opens by slot.  A timer wakes the booking when its wait is over."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.fare = handle.getValueState("fare", "added long, alerted boolean")
-        self.opens = handle.getMapState("opens", "slot long", "first long, last long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        added, alerted = self.fare.get() or (None, False)
-        earliest, opens = added, {}
-        # Most bookings have a few rows, for which plain loops are faster than frames.
-        for part in rows:
-            for fare, slot, first, last in zip(*(part[c].tolist() for c in ("added", "slot", "first", "last"))):
-                if pd.notna(fare):
-                    earliest = int(fare) if earliest is None else min(earliest, int(fare))
-                else:
-                    known = opens.get(int(slot), (int(first), int(last)))
-                    opens[int(slot)] = min(int(first), known[0]), max(int(last), known[1])
-        if alerted:
-            return
-        for slot, (first, last) in opens.items():
-            known = self.opens.getValue((slot,)) or (first, last)
-            self.opens.updateValue((slot,), (min(first, known[0]), max(last, known[1])))
-        if earliest != added:
-            self.fare.update((earliest, False))
-            yield from self._decide(key, timerValues)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._decide(key, timerValues)
-
-    def _decide(self, key, timers) -> Iterator[pd.DataFrame]:
-        added, alerted = self.fare.get()
-        if alerted:
-            return
-        due = added + WAIT
-        if timers.getCurrentWatermarkInMs() * 1000 < due:
-            self.handle.registerTimer(-(-due // 1000))
-        elif not self._opened(added, due):
-            self.fare.update((added, True))
-            self.opens.clear()
-            yield pd.DataFrame({"booking_id": [key[0]], "added": [added], "due": [due]})
-
-    def _opened(self, start: int, end: int) -> bool:
-        own = self.opens.getValue((start // WAIT,))
-        if own and own[1] >= start:
-            return True
-        following = self.opens.getValue((start // WAIT + 1,))
-        return bool(following) and following[0] <= end
-
-
-def quiet_bookings(log: DataFrame, events: DataFrame, bookings: DataFrame, params: FareParams) -> DataFrame:
-    """One alert per booking that nobody opened within ten minutes of its first
-    fare addition, as soon as any later event shows that the time is over.
-
-    Opens count by their arrival.  Both streams may run ahead of each other: opens
-    are remembered until the booking's fare addition is known.
+    Opens count by their arrival, since dispatch knows nothing earlier.
     """
-    arrived = epoch_micros(shift_minutes(F.col("received_at"), params.clock_offset_minutes))
-    timed = events.select("booking_id", "event_name", arrived.alias("arrived")).withColumn(
-        "clock", F.timestamp_micros("arrived")).withWatermark("clock", "0 seconds")
-    # Every event moves the clock, so the filter on opens comes after the watermark.
-    opens = timed.mapInPandas(opens_per_slot, _INPUT)
     codes = bookings.select(F.col("id").alias("booking_id"), F.col("booking_id").alias("code"))
+    none = F.lit(None).cast("long")
     fares = log.where(F.col("action") == params.action).join(codes, "booking_id").select(
         F.col("code").alias("booking_id"), epoch_micros(F.col("created_at")).alias("added"),
-        *[F.lit(None).cast("long").alias(c) for c in ("slot", "first", "last")])
-    alerts = fares.unionByName(opens).groupBy("booking_id").transformWithStateInPandas(
-        QuietBookings(), _ALERT, "append", "eventTime")
-    return alerts.select("booking_id", *[as_wall_clock(F.timestamp_micros(c)).alias(name)
-                                         for c, name in (("added", "fare_added_at"), ("due", "alert_at"))])
+        none.alias("arrived"), none.alias("opened"))
+    arrived = epoch_micros(shift_minutes(F.col("received_at"), params.clock_offset_minutes))
+    return fares.unionByName(events.select(
+        "booking_id", none.alias("added"), arrived.alias("arrived"),
+        F.when(F.col("event_name") == DETAILS_OPEN, arrived).alias("opened")))
+
+
+def _slot(time: Column) -> Column:
+    return F.floor(time / F.lit(WAIT)).cast("long")
+
+
+def reduced(rows: DataFrame, batch: int) -> DataFrame:
+    """First fare addition of each booking (without a slot), and its first and last
+    open in every ten-minute slot.
+
+    That is all an alert needs: a wait that starts within a slot ends in the next
+    one, so an open falls into it when the slot's last open is not before the start
+    or the next slot's first open is not after the end.
+    """
+    useful = rows.where(F.col("added").isNotNull() | F.col("opened").isNotNull())
+    return useful.groupBy("booking_id", _slot(F.col("opened")).alias("slot")).agg(
+        F.min("added").alias("added"), F.min("opened").alias("first"), F.max("opened").alias("last")).select(
+        "*", F.lit(batch).cast("long").alias("batch"))
+
+
+def quiet_bookings(history: DataFrame, batch: int, before: int | None, now: int) -> DataFrame:
+    """Bookings whose wait ended after ``before`` and until ``now``, or whose fare
+    addition came with this batch, and that nobody opened in time."""
+    due = F.col("added") + WAIT
+    is_new = F.lit(True) if before is None else (due > before) | (F.col("batch") == batch)
+    fares = history.where(F.col("added").isNotNull()).groupBy("booking_id").agg(
+        F.min("added").alias("added"), F.max("batch").alias("batch")).where((due <= now) & is_new)
+    # A batch's events are mostly of one time, so this range skips the files of most other batches.
+    span = fares.agg(F.min(_slot(F.col("added"))).alias("low"), F.max(_slot(F.col("added")) + 1).alias("high")).first()
+    opens = history.where(F.col("slot").between(*[F.lit(s).cast("long") for s in span])).select(
+        F.col("booking_id").alias("code"), "slot", "first", "last")
+    start = _slot(F.col("added"))
+    in_time = ((F.col("slot") == start) & (F.col("last") >= F.col("added"))) | (
+        (F.col("slot") == start + 1) & (F.col("first") <= due))
+    return fares.join(opens, (F.col("booking_id") == F.col("code")) & in_time, "left_anti").select(
+        "booking_id", as_wall_clock(F.timestamp_micros("added")).alias("fare_added_at"),
+        as_wall_clock(F.timestamp_micros(due)).alias("alert_at"))
+
+
+def add_alerts(rows: DataFrame, batch: int, table_dir: str, history_dir: str) -> None:
+    """Take in one batch and append the alerts that are due by its newest event."""
+    spark = rows.sparkSession
+    done = read_pointer(spark, f"{history_dir}/clock")
+    last = done.first() if done is not None else None
+    if last and last.batch >= batch:
+        return  # The stream stopped after the batch was done and before that was noted.
+    clock = Observation()
+    reduced(rows.observe(clock, F.max("arrived").alias("now")), batch).write.mode("append").parquet(
+        f"{history_dir}/bookings")
+    before = last.now if last else None
+    now = max((t for t in (before, clock.get["now"]) if t is not None), default=None)
+    alerts = spark.createDataFrame([], _ALERTS)
+    if now is not None:
+        history = spark.read.schema(_HISTORY).parquet(f"{history_dir}/bookings")
+        alerts = quiet_bookings(history, batch, before, now)
+    if folder_names(spark, table_dir):
+        alerts = alerts.join(spark.read.schema(_ALERTS).parquet(table_dir).select("booking_id"), "booking_id", "left_anti")
+    alerts.write.mode("append").parquet(table_dir)
+    write_pointer(spark.createDataFrame([(batch, now)], "batch long, now long"), f"{history_dir}/clock")
 
 
 def start_quiet_booking_alerts(spark: SparkSession, log_dir: str, events_dir: str, bookings: DataFrame, table_dir: str,
                                checkpoint_dir: str, params: FareParams | None = None, available_now: bool = True
                                ) -> StreamingQuery:
-    """Append alerts to a table; a restart neither repeats nor loses one."""
-    keep_state_on_disk(spark)
+    """Append one alert per booking that nobody opened within ten minutes of its
+    first fare addition, as soon as any later event shows that the time is over.
+
+    Both streams may run ahead of each other.  A restart neither repeats nor loses
+    an alert.
+    """
     log = table_stream(spark, log_dir, "app_bookingmodificationlog")
     events = table_stream(spark, events_dir, "booking_impression")
-    return start_append(quiet_bookings(log, events, bookings, params or FareParams()), table_dir, checkpoint_dir,
-                        available_now)
+    history_dir = f"{checkpoint_dir.rstrip('/')}/history"
+    writer = fares_and_events(log, events, bookings, params or FareParams()).writeStream.option(
+        "checkpointLocation", checkpoint_dir).foreachBatch(
+        lambda rows, batch: add_alerts(rows, batch, table_dir, history_dir))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
