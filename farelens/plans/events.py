@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions.classify import classify_contains, classify_exact
 from farelens.functions.clock import shift_minutes
-from farelens.functions.metadata import has_value, is_json_object, key_number, parse_meta
+from farelens.functions.metadata import has_value, is_json_object, is_object, key_number, with_meta
 from farelens.operators.dedup import one_row_per_document
 from farelens.params import DETAILS_OPEN, IMPRESSION, FareParams
 from farelens.plans.bookings import fare_keys
@@ -105,14 +105,15 @@ def broadcast_bookings(tables: Tables, facts: DataFrame) -> DataFrame:
 
 
 def _label_columns(df: DataFrame, params: FareParams) -> DataFrame:
-    """Add pf, pf_elg, shifted time, phase and eligibility to every row."""
-    meta = parse_meta(F.col("meta_data"))
+    """Add pf, pf_elg, shifted time, phase, eligibility and whether the metadata is an object to every row."""
+    meta = F.col("meta")
     shifted = shift_minutes(F.col("event_time"), params.clock_offset_minutes)
-    return df.withColumns({
+    return with_meta(df).withColumns({
         "event_time": shifted,
+        "is_object": is_object(meta),
         "pf": key_number(meta, "pf", 0.0),
         "pf_elg": key_number(meta, "pf_elg", -1.0),
-    }).withColumns({
+    }).drop("meta").withColumns({
         "category": _phase(F.col("pickup_fare_additions"), F.col("event_time"), F.col("pf")),
         "pf_elg_category": _eligibility(F.col("pf_elg")),
     })
@@ -158,11 +159,10 @@ def engagement_counts(tables: Tables, params: FareParams, facts: DataFrame, *mor
     """
     events = _events_with_meta(tables, facts, *more)
     rows = _label_columns(_match(events, _offers_per_driver(offer_rows(tables, facts))), params)
-    is_object = is_json_object(F.col("meta_data"))
     name = F.col("event_name")
     weight = F.coalesce(F.col("offers"), F.lit(1)).cast("bigint")
-    category = F.when(is_object, F.col("category"))
-    group = F.when(is_object & (F.col("category") == AFTER), F.col("pf_elg_category"))
+    category = F.when(F.col("is_object"), F.col("category"))
+    group = F.when(F.col("is_object") & (F.col("category") == AFTER), F.col("pf_elg_category"))
     counts = [F.sum(F.when(name == n, weight).otherwise(0)).alias(f"n__{n}") for n in params.event_names]
     return rows.groupBy(*more, "booking_id", category.alias("category"), group.alias("pf_elg_category"), "driver_id").agg(
         *counts,
@@ -226,12 +226,12 @@ def stage_counts(tables: Tables, params: FareParams) -> DataFrame:
     with JSON-object metadata and status 5.
     """
     facts = fare_keys(tables, params)
-    events = _match(_keyed_events(tables, facts), _offers_per_driver(offer_rows(tables, facts)))
+    events = with_meta(_match(_keyed_events(tables, facts), _offers_per_driver(offer_rows(tables, facts))))
     known = has_value(F.col("meta_data"))
-    is_obj = is_json_object(F.col("meta_data"))
+    is_obj = is_object(F.col("meta"))
     phase = _phase(F.col("pickup_fare_additions"),
                    shift_minutes(F.col("event_time"), params.clock_offset_minutes),
-                   key_number(parse_meta(F.col("meta_data")), "pf", 0.0))
+                   key_number(F.col("meta"), "pf", 0.0))
     # Every flag is a per-booking maximum, so one grouping of the events gives
     # them all, the broadcast flag included.
     per_booking = events.groupBy("booking_id").agg(

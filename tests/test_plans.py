@@ -6,7 +6,9 @@ from __future__ import annotations
 import re
 
 from farelens.plans.bookings import booking_fare_facts
+from farelens.plans.event_audit import clean_events, events_per_app_version, meta_data_shape_counts
 from farelens.plans.reports import report_broadcast_after, report_non_broadcast_before
+from farelens.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -42,3 +44,10 @@ def test_reports_read_the_events_once(spark, sf01):
         plan = _plan(fn(spark, sf01))
         scans = [line for line in plan.splitlines() if "FileScan" in line and "booking_impression.parquet" in line]
         assert len(scans) == 1, (fn.__name__, len(scans))
+
+
+def test_metadata_is_parsed_once_for_all_its_columns(spark, sf01):
+    """The check for text after the value names the parser twice; any further mention would parse each row again."""
+    events = read_table(spark, sf01, "booking_impression")
+    for df in (meta_data_shape_counts(spark, sf01), events_per_app_version(spark, sf01), clean_events(events)):
+        assert df._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") == 2
