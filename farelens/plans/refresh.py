@@ -50,6 +50,17 @@ def _summed(counts: DataFrame, *keys: str) -> DataFrame:
     return counts.groupBy(*keys).agg(*sums, F.max("matched").alias("matched"))
 
 
+def _standing(counts: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each booking's counts as they stood after every day in ``visits``.
+
+    A count stands on all later days of its booking, so there are many more rows
+    after the join than before.  They are dealt out anew, by day as well, which
+    lets the number of tasks follow the rows there really are.
+    """
+    states = counts.withColumnRenamed(DAY, "counted").join(visits, "booking_id").filter(F.col("counted") <= F.col(DAY)).drop("counted")
+    return _summed(states.repartition("booking_id", DAY), DAY, *ENGAGEMENT_KEYS)
+
+
 def _latest(counts: DataFrame) -> DataFrame:
     """The last day on which each booking had events."""
     return counts.groupBy("booking_id").agg(F.max(DAY).alias(DAY))
@@ -111,9 +122,7 @@ def refresh_reports(tables: Tables, state_dir: str, params: FareParams, until: d
     if held is not None:
         held = held.join(visits, "booking_id", "left_semi")
         counts = fresh.unionByName(held)
-    # Each booking's counts as they stood after every new day with events.
-    states = counts.withColumnRenamed(DAY, "counted").join(visits, "booking_id").filter(F.col("counted") <= F.col(DAY)).drop("counted")
-    engagement = cut_lineage(classified_engagement(_summed(states, DAY, *ENGAGEMENT_KEYS), DAY))
+    engagement = cut_lineage(classified_engagement(_standing(counts, visits), DAY))
     last = None if held is None else cut_lineage(_latest(held))
     order = Window.partitionBy("booking_id").orderBy(DAY)
     visits = cut_lineage((visits if last is None else visits.union(last)).withColumn("next_day", F.lead(DAY).over(order)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farelens.params import FareParams
 from farelens.plans.bookings import fare_facts
 from farelens.plans.events import driver_engagement
-from farelens.plans.refresh import daily_report_refresh, refresh_reports, report_state
+from farelens.plans.refresh import _standing, daily_report_refresh, refresh_reports, report_state
 from farelens.plans.reports import REPORTS, booking_context, build_report
 from farelens.sources.tables import Tables
 
@@ -48,3 +48,12 @@ def test_nothing_received(spark, sf001, scratch):
     none = Tables(spark, sf001, Tables(spark, sf001).booking_impression.limit(0))
     refresh_reports(none, scratch, FareParams())
     assert daily_report_refresh(spark, sf001, scratch).count() > 0
+
+
+def test_tasks_follow_the_rows_after_days_are_filled_in(spark):
+    """Sums are taken after a shuffle of the joined rows, not inside the join's own tasks."""
+    counts = spark.createDataFrame([], "received_date date, booking_id string, category string, pf_elg_category string, "
+                                       "driver_id bigint, rows bigint, matched boolean")
+    plan = _standing(counts, counts.select("booking_id", "received_date"))._jdf.queryExecution().executedPlan().toString()
+    sums, _, below = plan.partition("Exchange")
+    assert "Aggregate" in sums and "Join" not in sums and "Join" in below
