@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import re
 
+from farelens.operators.dedup import one_row_per_document
 from farelens.plans.bookings import booking_fare_facts
 from farelens.plans.event_audit import clean_events, events_per_app_version, meta_data_shape_counts
 from farelens.plans.reports import report_broadcast_after, report_non_broadcast_before
@@ -51,3 +52,11 @@ def test_metadata_is_parsed_once_for_all_its_columns(spark, sf01):
     events = read_table(spark, sf01, "booking_impression")
     for df in (meta_data_shape_counts(spark, sf01), events_per_app_version(spark, sf01), clean_events(events)):
         assert df._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") == 2
+
+
+def test_input_splits_are_not_sorted_to_find_repeated_documents(spark, sf01):
+    """What stands below the shuffle runs on whole input splits, however large they are."""
+    plan = _plan(one_row_per_document(read_table(spark, sf01, "booking_impression")))
+    before_shuffle = plan.split("Exchange", 1)[1]
+    assert "FileScan" in before_shuffle
+    assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
