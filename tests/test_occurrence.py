@@ -3,10 +3,15 @@ large group of same-instant copies is split into buckets."""
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
+from farelens.plans import event_audit
 from farelens.plans.event_audit import with_occurrence
+from farelens.sources.tables import read_table
 
 T0 = datetime(2024, 5, 1, 10, 0)
 
@@ -28,3 +33,14 @@ def test_occurrences_are_dense_and_follow_receive_order(spark):
         times = [t for _, t in seen if t is not None]
         assert times == sorted(times), doc
     assert [t for _, t in sorted(by_doc["a"])][-2:] == [T0 + timedelta(minutes=1), T0 + timedelta(minutes=2)]
+
+
+def test_events_are_classified_once_for_both_tables(spark, sf001, monkeypatch):
+    """With a reason drawn at random, a second look would put some rows into both tables or none."""
+    drawn = F.udf(lambda: random.choice([None, "made up"])).asNondeterministic()
+    monkeypatch.setattr(event_audit, "quarantine_reasons", lambda events, bookings: events.select(
+        "_id", F.lit(1).alias("occurrence"), drawn().alias("reason")))
+    got = event_audit.quarantine_bad_events(spark, sf001)
+    events = read_table(spark, sf001, "booking_impression")
+    assert got.select("_id").exceptAll(events.select("_id")).isEmpty()
+    assert got.count() == events.count()
