@@ -21,7 +21,7 @@ from farelens.functions.metadata import key_number, parse_meta
 from farelens.plans.drivers import driver_engagement_profile
 from farelens.plans.event_audit import documents
 from farelens.plans.fares import fare_bookings
-from farelens.session import cut_lineage
+from farelens.session import cut_lineage, written
 from farelens.sources.tables import Tables
 
 _BOOKING_FEATURES = ("max_fare", "has_fare", "is_picknow", "lead_minutes", "log_lead_minutes", "pickup_hour")
@@ -116,6 +116,8 @@ def driver_open_propensity_model(spark: SparkSession, base_dir: str) -> DataFram
         F.col("f.dist_km").isNull().cast("double").alias("no_distance"),
         F.coalesce(F.col("last_open") >= F.col("f.event_time"), F.lit(False)).alias("opened"),
     ).withColumn("dist_km", F.coalesce(F.col("dist_km"), F.lit(0.0)))
+    # Fitting and scoring pass over the pairs several times.
+    pairs = written(pairs, "booking-drivers")
     held_out = F.pmod(F.xxhash64("booking_id"), F.lit(5)) == 0
     scored = _fit_and_score(pairs, F.col("opened"), ("pf", "eligible", "dist_km", "no_distance"), (),
                             held_out, ("booking_id", "driver_id", "pf", "eligible", "dist_km"))

@@ -53,3 +53,9 @@ def test_fare_uplift_has_a_row_per_city(spark, sf01):
     cities = spark.read.parquet(os.path.join(sf01, "app_booking.parquet")).where(
         F.col("pickup_datetime").isNotNull()).select("city_id").distinct().count()
     assert out.count() == cities
+
+
+def test_events_are_not_read_again_to_score(spark, sf001):
+    """Fitting and scoring pass over stored pairs of booking and driver."""
+    plan = models.driver_open_propensity_model(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "booking_impression.parquet" not in plan
