@@ -2,14 +2,16 @@
 optional pickup fare added.
 
 Plan: the change log is reduced to one row per booking (largest parsed fare,
-earliest addition) and joined to the filtered bookings.  Every child table is
-restricted to those bookings with a semi join, reduced to one row per
-booking, and left-joined.  All of these joins share the booking key, so the
-reductions' hash partitioning is reused and each child is shuffled once.
+earliest addition) and joined to the filtered bookings.  The child tables are
+stacked and reduced together to one row per booking, then left-joined: one
+reduction and one join need a fraction of the memory that a task would take for
+one of each per table.  Cancellations, whose first row is kept, stand apart.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,25 +79,22 @@ def fare_keys(tables: Tables, params: FareParams) -> DataFrame:
 def fare_facts(tables: Tables, params: FareParams) -> DataFrame:
     """One row of facts per qualifying booking; see the module docstring."""
     bookings = _fare_bookings(tables, params)
-    keys = bookings.select(F.col("id").alias("booking_id"))
-
-    def child(df: DataFrame) -> DataFrame:
-        return df.join(keys, "booking_id", "left_semi")
-
-    assigned = extremes(child(tables.app_bookingsummary), ["booking_id"],
-                        driver_assigned_at=("min", "driver_assigned_at"))
-    distance = extremes(child(tables.app_bookingassigndetail), ["booking_id"], distance=("max", "distance"))
-    charge = extremes(child(tables.app_bookingfare), ["booking_id"],
-                      additional_charge=("max", "additional_charge"))
-    incentive = extremes(child(tables.settlements_driverearning), ["booking_id"],
-                         trip_incentive=("max", "trip_incentive"))
-    cancellation = first_row_by(child(tables.app_cancellationlog), ["booking_id"],
+    measures = (
+        tables.app_bookingsummary.select("booking_id", "driver_assigned_at"),
+        tables.app_bookingassigndetail.select("booking_id", "distance"),
+        tables.app_bookingfare.select("booking_id", "additional_charge"),
+        tables.settlements_driverearning.select("booking_id", "trip_incentive"),
+    )
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), measures)
+    reduced = extremes(stacked, ["booking_id"], driver_assigned_at=("min", "driver_assigned_at"), distance=("max", "distance"),
+                       additional_charge=("max", "additional_charge"), trip_incentive=("max", "trip_incentive"))
+    cancellation = first_row_by(tables.app_cancellationlog, ["booking_id"],
                                 order=["cancelled_at", "cancellation_reason"],
                                 values=["cancelled_at", "cancellation_reason"])
     users = tables.auth_user.select(F.col("id").alias("user_id"), "first_name", "last_name")
 
     joined = bookings.withColumnRenamed("booking_id", "code").withColumnRenamed("id", "booking_id")
-    for part in (assigned, distance, charge, incentive, cancellation):
+    for part in (reduced, cancellation):
         joined = joined.join(part, "booking_id", "left")
     joined = joined.join(users, "user_id", "left")
 

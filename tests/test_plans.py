@@ -60,3 +60,10 @@ def test_input_splits_are_not_sorted_to_find_repeated_documents(spark, sf01):
     before_shuffle = plan.split("Exchange", 1)[1]
     assert "FileScan" in before_shuffle
     assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
+
+
+def test_child_tables_are_reduced_together(spark, sf01):
+    """Every further reduction and join would take memory of its own in the same task."""
+    plan = booking_fare_facts(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"\bAggregate \[", plan)) == 3  # fare changes, child tables, cancellations
+    assert len(re.findall(r"\bJoin ", plan)) == 4
