@@ -31,6 +31,15 @@ WITHOUT_ELG = "without_pf_elg"
 EXTRACT_COLUMNS = ("_id", "booking_id", "driver_id", "event_name", "event_time", "meta_data")
 
 
+def _looked_up(few: DataFrame) -> DataFrame:
+    """The side of a join that tasks keep in memory to look events up in.
+
+    It holds a row per booking, or per offer of a driver.  The many and wide event
+    rows then pass by as they come; a merge would sort all of a task's events.
+    """
+    return few.hint("shuffle_hash")
+
+
 def event_extract(tables: Tables, facts: DataFrame) -> DataFrame:
     """Raw events of the selected bookings, one row per document.
 
@@ -38,7 +47,7 @@ def event_extract(tables: Tables, facts: DataFrame) -> DataFrame:
     deduplication so only the selected bookings' events are shuffled.
     """
     events = tables.booking_impression.select(*EXTRACT_COLUMNS)
-    selected = events.join(facts.select("booking_id"), "booking_id", "left_semi")
+    selected = events.join(_looked_up(facts.select("booking_id")), "booking_id", "left_semi")
     return one_row_per_document(selected).select(*EXTRACT_COLUMNS)
 
 
@@ -75,21 +84,17 @@ def _eligibility(pf_elg: Column) -> Column:
     return F.when(pf_elg == 1, WITH_ELG).otherwise(WITHOUT_ELG)
 
 
-def _keyed_events(tables: Tables, facts: DataFrame, *more: str) -> DataFrame:
-    """Extract rows, carrying the booking's first addition time.
+def _keyed_events(events: DataFrame, bookings: DataFrame, *more: str) -> DataFrame:
+    """Events of the bookings, repeated deliveries included, with the bookings' columns.
 
     One inner join with the bookings (one row each) both restricts the events
-    and adds the time.  Repeated deliveries are identical, so a filter on the
-    result reaches the scan and keeps the same documents.
+    and adds the columns.
     """
-    events = tables.booking_impression.select(*EXTRACT_COLUMNS, *more)
-    return one_row_per_document(events.join(facts.select("booking_id", "pickup_fare_additions"), "booking_id"))
+    return events.select(*EXTRACT_COLUMNS, *more).join(_looked_up(bookings), "booking_id")
 
 
-def _events_with_meta(tables: Tables, facts: DataFrame, *more: str) -> DataFrame:
-    """Extract rows with metadata."""
-    held = Tables(tables.spark, tables.base_dir, tables.booking_impression.where(has_value(F.col("meta_data"))))
-    return _keyed_events(held, facts, *more)
+def _with_metadata(tables: Tables) -> DataFrame:
+    return tables.booking_impression.where(has_value(F.col("meta_data")))
 
 
 def broadcast_bookings(tables: Tables, facts: DataFrame) -> DataFrame:
@@ -98,8 +103,8 @@ def broadcast_bookings(tables: Tables, facts: DataFrame) -> DataFrame:
     Only who produced events for which booking is read, and repeated deliveries
     change nothing, so this pass over the events is a narrow one.
     """
-    events = tables.booking_impression.where(has_value(F.col("meta_data"))).select("booking_id", "driver_id")
-    drivers = events.join(facts.select("booking_id"), "booking_id", "left_semi").distinct()
+    events = _with_metadata(tables).select("booking_id", "driver_id")
+    drivers = events.join(_looked_up(facts.select("booking_id")), "booking_id", "left_semi").distinct()
     offered = _offers_per_driver(offer_rows(tables, facts))
     return _match(drivers, offered).groupBy("booking_id").agg(F.max(F.col("offers").isNotNull()).alias("is_broadcast"))
 
@@ -131,10 +136,10 @@ def labelled(tables: Tables, params: FareParams, facts: DataFrame | None = None)
     with NULL offer columns when no offer matches.
     """
     facts = fare_keys(tables, params) if facts is None else facts
-    events = _events_with_meta(tables, facts)
-    offers = offer_rows(tables, facts)
-    flagged = _match(_labels(events, params), offers).join(broadcast_bookings(tables, facts), "booking_id")
-    return flagged.select(
+    # Every booking that has an event with metadata has a flag.
+    bookings = facts.select("booking_id", "pickup_fare_additions").join(broadcast_bookings(tables, facts), "booking_id")
+    events = one_row_per_document(_keyed_events(_with_metadata(tables), bookings))
+    return _match(_labels(events, params), _looked_up(offer_rows(tables, facts))).select(
         "booking_id", "driver_id", "event_name", "event_time", "meta_data", "pickup_fare_additions",
         "booking_id_org", "broadcasted_at", "broadcast_distance", "incentive_amount",
         "pf", "pf_elg", "category", "pf_elg_category", "is_broadcast",
@@ -157,20 +162,32 @@ def engagement_counts(tables: Tables, params: FareParams, facts: DataFrame, *mor
     a JSON object are kept with a NULL phase because they still decide whether a
     booking is broadcast.
     """
-    events = _events_with_meta(tables, facts, *more)
-    rows = _label_columns(_match(events, _offers_per_driver(offer_rows(tables, facts))), params)
-    name = F.col("event_name")
-    weight = F.coalesce(F.col("offers"), F.lit(1)).cast("bigint")
-    category = F.when(F.col("is_object"), F.col("category"))
-    group = F.when(F.col("is_object") & (F.col("category") == AFTER), F.col("pf_elg_category"))
-    counts = [F.sum(F.when(name == n, weight).otherwise(0)).alias(f"n__{n}") for n in params.event_names]
-    return rows.groupBy(*more, "booking_id", category.alias("category"), group.alias("pf_elg_category"), "driver_id").agg(
-        *counts,
-        F.count_if(name == IMPRESSION).alias("impressions"),
-        F.count_if(name == DETAILS_OPEN).alias("opens"),
+    rows = _label_columns(_keyed_events(_with_metadata(tables), facts.select("booking_id", "pickup_fare_additions"), *more), params)
+    # Repeated deliveries are identical, so they also are once the metadata is read.
+    # Flags instead of texts keep the rows small that are sorted to find them.
+    names = sorted({*params.event_names, IMPRESSION, DETAILS_OPEN})
+    after = F.col("category") == AFTER
+    events = one_row_per_document(rows.select(
+        "_id", *more, "booking_id", "driver_id",
+        F.array_position(F.lit(names), F.col("event_name")).alias("name"),
+        F.when(F.col("is_object"), after).alias("after"),
+        F.when(F.col("is_object") & after, F.col("pf_elg_category") == WITH_ELG).alias("with_elg")))
+    seen = {n: F.count_if(F.col("name") == i) for i, n in enumerate(names, 1)}
+    keys = [*more, *ENGAGEMENT_KEYS]
+    counts = events.groupBy(*more, "booking_id", "after", "with_elg", "driver_id").agg(
+        *[seen[n].alias(f"n__{n}") for n in params.event_names],
+        seen[IMPRESSION].alias("impressions"),
+        seen[DETAILS_OPEN].alias("opens"),
         F.count(F.lit(1)).alias("rows"),
-        F.max(F.col("offers").isNotNull()).alias("matched"),
-    )
+    ).withColumns({
+        "category": F.when(F.col("after"), AFTER).when(~F.col("after"), BEFORE),
+        "pf_elg_category": F.when(F.col("with_elg"), WITH_ELG).when(~F.col("with_elg"), WITHOUT_ELG),
+    })
+    # All events of a driver for a booking meet the same offers.
+    weight = F.coalesce(F.col("offers"), F.lit(1))
+    return _match(counts, _offers_per_driver(offer_rows(tables, facts))).select(
+        *keys, *[(F.col(f"n__{n}") * weight).alias(f"n__{n}") for n in params.event_names],
+        "impressions", "opens", "rows", F.col("offers").isNotNull().alias("matched"))
 
 
 def classified_engagement(counts: DataFrame, *more: str) -> DataFrame:
@@ -226,20 +243,19 @@ def stage_counts(tables: Tables, params: FareParams) -> DataFrame:
     with JSON-object metadata and status 5.
     """
     facts = fare_keys(tables, params)
-    events = with_meta(_match(_keyed_events(tables, facts), _offers_per_driver(offer_rows(tables, facts))))
-    known = has_value(F.col("meta_data"))
+    events = with_meta(_keyed_events(tables.booking_impression, facts.select("booking_id", "pickup_fare_additions")))
     is_obj = is_object(F.col("meta"))
     phase = _phase(F.col("pickup_fare_additions"),
                    shift_minutes(F.col("event_time"), params.clock_offset_minutes),
                    key_number(F.col("meta"), "pf", 0.0))
-    # Every flag is a per-booking maximum, so one grouping of the events gives
-    # them all, the broadcast flag included.
-    per_booking = events.groupBy("booking_id").agg(
-        F.max(known).alias("known"),
-        F.max(known & F.col("offers").isNotNull()).alias("broadcast"),
-        F.max(is_obj).alias("has_object"),
-        F.max(is_obj & (phase == BEFORE)).alias("has_before"),
-        F.max(is_obj & (phase == AFTER)).alias("has_after"),
+    # Every flag is a maximum, which repeated deliveries do not change.  Events are
+    # reduced to their drivers first, and only those meet the offers.
+    flags = {"known": has_value(F.col("meta_data")), "has_object": is_obj,
+             "has_before": is_obj & (phase == BEFORE), "has_after": is_obj & (phase == AFTER)}
+    drivers = events.groupBy("booking_id", "driver_id").agg(*[F.max(flag).alias(name) for name, flag in flags.items()])
+    per_booking = _match(drivers, _offers_per_driver(offer_rows(tables, facts))).groupBy("booking_id").agg(
+        *[F.max(name).alias(name) for name in flags],
+        F.max(F.col("known") & F.col("offers").isNotNull()).alias("broadcast"),
     ).join(facts.select("booking_id", "status"), "booking_id")
     b, obj = F.col("broadcast"), F.col("has_object")
     totals = per_booking.agg(

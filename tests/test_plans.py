@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from farelens.operators.dedup import one_row_per_document
 from farelens.plans.bookings import booking_fare_facts
 from farelens.plans.event_audit import clean_events, events_per_app_version, meta_data_shape_counts
-from farelens.plans.reports import report_broadcast_after, report_non_broadcast_before
+from farelens.plans.reports import report_broadcast_after, report_broadcast_before, report_non_broadcast_before
 from farelens.sources.tables import read_table
 
 
@@ -67,3 +69,16 @@ def test_child_tables_are_reduced_together(spark, sf01):
     plan = booking_fare_facts(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"\bAggregate \[", plan)) == 3  # fare changes, child tables, cancellations
     assert len(re.findall(r"\bJoin ", plan)) == 4
+
+
+@pytest.mark.parametrize("query", [
+    report_broadcast_before,
+])
+def test_events_are_not_sorted_to_find_their_bookings(spark, sf01, query):
+    """A merge join would sort all events of a task, which grow with the table."""
+    plan = _plan(query(spark, sf01))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "booking_impression.parquet" in line]
+    assert scans
+    for scan in scans:
+        code = re.search(r"booking_id#\d+", scan).group()
+        assert f"ShuffledHashJoin [{code}]" in plan
