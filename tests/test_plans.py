@@ -9,8 +9,17 @@ import pytest
 
 from farelens.operators.dedup import one_row_per_document
 from farelens.plans.bookings import booking_fare_facts
+from farelens.plans.cohorts import before_after_engagement_delta, booking_cohort_daily_trend, cohort_comparison_summary
 from farelens.plans.event_audit import clean_events, events_per_app_version, meta_data_shape_counts
-from farelens.plans.reports import report_broadcast_after, report_broadcast_before, report_non_broadcast_before
+from farelens.plans.events import booking_event_extract, labelled_events, stage_booking_counts
+from farelens.plans.intervals import cohort_difference_intervals
+from farelens.plans.reports import (
+    report_broadcast_after,
+    report_broadcast_before,
+    report_non_broadcast_after,
+    report_non_broadcast_before,
+    report_previews,
+)
 from farelens.sources.tables import read_table
 
 
@@ -73,6 +82,17 @@ def test_child_tables_are_reduced_together(spark, sf01):
 
 @pytest.mark.parametrize("query", [
     report_broadcast_before,
+    report_previews,
+    stage_booking_counts,
+    report_non_broadcast_before,
+    report_broadcast_after,
+    report_non_broadcast_after,
+    before_after_engagement_delta,
+    cohort_comparison_summary,
+    cohort_difference_intervals,
+    labelled_events,
+    booking_event_extract,
+    booking_cohort_daily_trend,
 ])
 def test_events_are_not_sorted_to_find_their_bookings(spark, sf01, query):
     """A merge join would sort all events of a task, which grow with the table."""
