@@ -32,3 +32,12 @@ def extremes(df: DataFrame, keys: Sequence[str], **aggs: tuple[str, str]) -> Dat
     """Per-key ``min``/``max`` of columns: ``extremes(df, ['k'], hi=('max', 'x'))``."""
     fns = {"min": F.min, "max": F.max}
     return df.groupBy(*keys).agg(*[fns[fn](F.col(c)).alias(name) for name, (fn, c) in aggs.items()])
+
+
+def looked_up(few: DataFrame) -> DataFrame:
+    """The side of a join that tasks keep in memory to look the other side's rows up in.
+
+    It is for narrow rows with few per key, such as bookings or the offers of a driver.
+    The other side then passes by as it comes; a merge would sort both in each task.
+    """
+    return few.hint("shuffle_hash")

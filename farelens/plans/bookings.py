@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions.clock import minutes_between
 from farelens.functions.fares import driver_payout, fare_share, leading_integer
-from farelens.operators.reduce import extremes, first_row_by
+from farelens.operators.reduce import extremes, first_row_by, looked_up
 from farelens.params import FareParams
 from farelens.sources.tables import Tables
 
@@ -60,7 +60,7 @@ def selected_bookings(booking: DataFrame, params: FareParams) -> DataFrame:
 def _fare_bookings(tables: Tables, params: FareParams) -> DataFrame:
     """Selected bookings joined with their reduced fare changes."""
     return selected_bookings(tables.app_booking, params).join(
-        fare_changes(tables.app_bookingmodificationlog, params), "id"
+        looked_up(fare_changes(tables.app_bookingmodificationlog, params)), "id"
     )
 
 

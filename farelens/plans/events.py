@@ -19,6 +19,7 @@ from farelens.functions.classify import classify_contains, classify_exact
 from farelens.functions.clock import shift_minutes
 from farelens.functions.metadata import has_value, is_json_object, is_object, key_number, with_meta
 from farelens.operators.dedup import one_row_per_document
+from farelens.operators.reduce import looked_up
 from farelens.params import DETAILS_OPEN, IMPRESSION, FareParams
 from farelens.plans.bookings import fare_keys
 from farelens.sources.tables import Tables
@@ -31,15 +32,6 @@ WITHOUT_ELG = "without_pf_elg"
 EXTRACT_COLUMNS = ("_id", "booking_id", "driver_id", "event_name", "event_time", "meta_data")
 
 
-def _looked_up(few: DataFrame) -> DataFrame:
-    """The side of a join that tasks keep in memory to look events up in.
-
-    It holds a row per booking, or per offer of a driver.  The many and wide event
-    rows then pass by as they come; a merge would sort all of a task's events.
-    """
-    return few.hint("shuffle_hash")
-
-
 def event_extract(tables: Tables, facts: DataFrame) -> DataFrame:
     """Raw events of the selected bookings, one row per document.
 
@@ -47,7 +39,7 @@ def event_extract(tables: Tables, facts: DataFrame) -> DataFrame:
     deduplication so only the selected bookings' events are shuffled.
     """
     events = tables.booking_impression.select(*EXTRACT_COLUMNS)
-    selected = events.join(_looked_up(facts.select("booking_id")), "booking_id", "left_semi")
+    selected = events.join(looked_up(facts.select("booking_id")), "booking_id", "left_semi")
     return one_row_per_document(selected).select(*EXTRACT_COLUMNS)
 
 
@@ -58,22 +50,22 @@ def offer_rows(tables: Tables, codes: DataFrame) -> DataFrame:
     nothing is deduplicated.
     """
     booking = tables.app_booking.select(F.col("id").alias("booking_id_org"), F.col("booking_id").alias("code"))
-    booking = booking.join(codes.select(F.col("booking_id").alias("code")), "code", "left_semi")
+    booking = booking.join(looked_up(codes.select(F.col("booking_id").alias("code"))), "code", "left_semi")
     offers = tables.dispatch_broadcastbooking.select(
         F.col("id").alias("offer_id"), F.col("booking_id").alias("booking_id_org"),
         F.col("driver_id").alias("offer_driver_id"), F.col("created_at").alias("broadcasted_at"),
-    ).join(booking, "booking_id_org")
+    ).join(looked_up(booking), "booking_id_org")
     incentives = tables.dispatch_incentivebookingbroadcast.select(
         F.col("broadcast_booking_id").alias("offer_id"),
         F.col("distance").alias("broadcast_distance"), "incentive_amount",
     )
-    return offers.join(incentives, "offer_id", "left")
+    return offers.join(looked_up(incentives), "offer_id", "left")
 
 
-def _match(events: DataFrame, offers: DataFrame, how: str = "left") -> DataFrame:
+def _match(events: DataFrame, offers: DataFrame) -> DataFrame:
     """Join events to offers on booking code and driver, NULL driver matching NULL."""
     cond = (events["booking_id"] == offers["code"]) & events["driver_id"].eqNullSafe(offers["offer_driver_id"])
-    return events.join(offers, cond, how)
+    return events.join(looked_up(offers), cond, "left")
 
 
 def _phase(added_at: Column, event_time: Column, pf: Column) -> Column:
@@ -90,7 +82,7 @@ def _keyed_events(events: DataFrame, bookings: DataFrame, *more: str) -> DataFra
     One inner join with the bookings (one row each) both restricts the events
     and adds the columns.
     """
-    return events.select(*EXTRACT_COLUMNS, *more).join(_looked_up(bookings), "booking_id")
+    return events.select(*EXTRACT_COLUMNS, *more).join(looked_up(bookings), "booking_id")
 
 
 def _with_metadata(tables: Tables) -> DataFrame:
@@ -104,7 +96,7 @@ def broadcast_bookings(tables: Tables, facts: DataFrame) -> DataFrame:
     change nothing, so this pass over the events is a narrow one.
     """
     events = _with_metadata(tables).select("booking_id", "driver_id")
-    drivers = events.join(_looked_up(facts.select("booking_id")), "booking_id", "left_semi").distinct()
+    drivers = events.join(looked_up(facts.select("booking_id")), "booking_id", "left_semi")
     offered = _offers_per_driver(offer_rows(tables, facts))
     return _match(drivers, offered).groupBy("booking_id").agg(F.max(F.col("offers").isNotNull()).alias("is_broadcast"))
 
@@ -137,9 +129,9 @@ def labelled(tables: Tables, params: FareParams, facts: DataFrame | None = None)
     """
     facts = fare_keys(tables, params) if facts is None else facts
     # Every booking that has an event with metadata has a flag.
-    bookings = facts.select("booking_id", "pickup_fare_additions").join(broadcast_bookings(tables, facts), "booking_id")
+    bookings = facts.select("booking_id", "pickup_fare_additions").join(looked_up(broadcast_bookings(tables, facts)), "booking_id")
     events = one_row_per_document(_keyed_events(_with_metadata(tables), bookings))
-    return _match(_labels(events, params), _looked_up(offer_rows(tables, facts))).select(
+    return _match(_labels(events, params), offer_rows(tables, facts)).select(
         "booking_id", "driver_id", "event_name", "event_time", "meta_data", "pickup_fare_additions",
         "booking_id_org", "broadcasted_at", "broadcast_distance", "incentive_amount",
         "pf", "pf_elg", "category", "pf_elg_category", "is_broadcast",
@@ -248,15 +240,15 @@ def stage_counts(tables: Tables, params: FareParams) -> DataFrame:
     phase = _phase(F.col("pickup_fare_additions"),
                    shift_minutes(F.col("event_time"), params.clock_offset_minutes),
                    key_number(F.col("meta"), "pf", 0.0))
-    # Every flag is a maximum, which repeated deliveries do not change.  Events are
-    # reduced to their drivers first, and only those meet the offers.
+    # Every flag is a maximum, which repeated deliveries do not change, so events need
+    # no grouping before they meet the offers.
     flags = {"known": has_value(F.col("meta_data")), "has_object": is_obj,
              "has_before": is_obj & (phase == BEFORE), "has_after": is_obj & (phase == AFTER)}
-    drivers = events.groupBy("booking_id", "driver_id").agg(*[F.max(flag).alias(name) for name, flag in flags.items()])
-    per_booking = _match(drivers, _offers_per_driver(offer_rows(tables, facts))).groupBy("booking_id").agg(
+    flagged = events.select("booking_id", "driver_id", *[flag.alias(name) for name, flag in flags.items()])
+    per_booking = _match(flagged, _offers_per_driver(offer_rows(tables, facts))).groupBy("booking_id").agg(
         *[F.max(name).alias(name) for name in flags],
         F.max(F.col("known") & F.col("offers").isNotNull()).alias("broadcast"),
-    ).join(facts.select("booking_id", "status"), "booking_id")
+    ).join(looked_up(facts.select("booking_id", "status")), "booking_id")
     b, obj = F.col("broadcast"), F.col("has_object")
     totals = per_booking.agg(
         F.count(F.lit(1)).alias("s1"),

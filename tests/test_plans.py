@@ -102,3 +102,9 @@ def test_events_are_not_sorted_to_find_their_bookings(spark, sf01, query):
     for scan in scans:
         code = re.search(r"booking_id#\d+", scan).group()
         assert f"ShuffledHashJoin [{code}]" in plan
+
+
+@pytest.mark.parametrize("query", [stage_booking_counts, labelled_events])
+def test_events_and_offers_meet_without_sorting(spark, sf01, query):
+    plan = _plan(query(spark, sf01))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
