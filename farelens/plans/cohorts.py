@@ -8,17 +8,17 @@ never change a count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.params import FareParams
 from farelens.plans.bookings import fare_keys
-from farelens.plans.events import AFTER, BEFORE, driver_engagement
+from farelens.plans.events import AFTER, BEFORE, driver_engagement, is_broadcast
 from farelens.sources.tables import Tables
 
 
-def _driver_phases(spark: SparkSession, base_dir: str, params: FareParams | None) -> DataFrame:
-    """One row per (booking, cohort, phase, driver) with whether it opened.
+def _booking_phases(spark: SparkSession, base_dir: str, params: FareParams | None) -> DataFrame:
+    """One row per (booking, cohort, phase) with its drivers and those who opened it.
 
     Built from the reports' per-driver engagement rows, which read the
     events once; the 'after' eligibility split is merged back per driver.
@@ -26,21 +26,28 @@ def _driver_phases(spark: SparkSession, base_dir: str, params: FareParams | None
     params = params or FareParams()
     tables = Tables(spark, base_dir)
     engagement = driver_engagement(tables, params, fare_keys(tables, params))
-    return engagement.groupBy("booking_id", "is_broadcast", "category", "driver_id").agg(
-        F.max(F.col("opens") > 0).alias("opened"))
+    drivers = engagement.groupBy("booking_id", "category", "driver_id").agg(
+        F.max(F.col("opens") > 0).alias("opened"), F.max("matched").alias("matched"))
+    phases = drivers.groupBy("booking_id", "category").agg(
+        F.count("driver_id").alias("drivers"),
+        F.count_if(F.col("driver_id").isNotNull() & F.col("opened")).alias("openers"),
+        F.max("matched").alias("matched"))
+    return phases.withColumn("is_broadcast", is_broadcast("matched")).where(F.col("category").isNotNull()).drop("matched")
+
+
+def _in_phase(measure: str, phase: str) -> Column:
+    return F.sum(F.when(F.col("category") == phase, F.col(measure)).otherwise(0))
 
 
 def before_after_engagement_delta(spark: SparkSession, base_dir: str, params: FareParams | None = None) -> DataFrame:
     """Per booking: drivers and openers before and after the fare was added,
     and the change in drivers."""
-    rows = _driver_phases(spark, base_dir, params)
-    known = F.col("driver_id").isNotNull()
-    phase = F.col("category")
+    rows = _booking_phases(spark, base_dir, params)
     out = rows.groupBy("booking_id", "is_broadcast").agg(
-        F.count_if(known & (phase == BEFORE)).alias("drivers_before"),
-        F.count_if(known & (phase == AFTER)).alias("drivers_after"),
-        F.count_if(known & (phase == BEFORE) & F.col("opened")).alias("opens_before"),
-        F.count_if(known & (phase == AFTER) & F.col("opened")).alias("opens_after"),
+        _in_phase("drivers", BEFORE).alias("drivers_before"),
+        _in_phase("drivers", AFTER).alias("drivers_after"),
+        _in_phase("openers", BEFORE).alias("opens_before"),
+        _in_phase("openers", AFTER).alias("opens_after"),
     )
     return out.withColumn("driver_delta", F.col("drivers_after") - F.col("drivers_before"))
 
@@ -48,12 +55,11 @@ def before_after_engagement_delta(spark: SparkSession, base_dir: str, params: Fa
 def cohort_comparison_summary(spark: SparkSession, base_dir: str, params: FareParams | None = None) -> DataFrame:
     """Per cohort and phase: bookings, booking-driver pairs, drivers per
     booking, pairs that opened the booking and their share."""
-    rows = _driver_phases(spark, base_dir, params)
-    known = F.col("driver_id").isNotNull()
+    rows = _booking_phases(spark, base_dir, params)
     out = rows.groupBy("is_broadcast", "category").agg(
-        F.count_distinct("booking_id").alias("bookings"),
-        F.count_if(known).alias("booking_drivers"),
-        F.count_if(known & F.col("opened")).alias("opening_pairs"),
+        F.count(F.lit(1)).alias("bookings"),
+        F.sum("drivers").alias("booking_drivers"),
+        F.sum("openers").alias("opening_pairs"),
     )
     return out.select(
         "is_broadcast", "category", "bookings", "booking_drivers",
@@ -76,16 +82,15 @@ def booking_cohort_daily_trend(spark: SparkSession, base_dir: str, params: FareP
     """
     params = params or FareParams()
     facts = fare_keys(Tables(spark, base_dir), params)
-    pairs = _driver_phases(spark, base_dir, params)
-    known = F.col("driver_id").isNotNull()
+    phases = _booking_phases(spark, base_dir, params)
     before, after = F.col("category") == BEFORE, F.col("category") == AFTER
-    per_booking = pairs.groupBy("booking_id", "is_broadcast").agg(
+    per_booking = phases.groupBy("booking_id", "is_broadcast").agg(
         F.max(before).alias("has_before"),
         F.max(after).alias("has_after"),
-        F.count_if(known & before).alias("drivers_before"),
-        F.count_if(known & after).alias("drivers_after"),
-        F.count_if(known & before & F.col("opened")).alias("openers_before"),
-        F.count_if(known & after & F.col("opened")).alias("openers_after"),
+        _in_phase("drivers", BEFORE).alias("drivers_before"),
+        _in_phase("drivers", AFTER).alias("drivers_after"),
+        _in_phase("openers", BEFORE).alias("openers_before"),
+        _in_phase("openers", AFTER).alias("openers_after"),
     )
     days = facts.select("booking_id", F.to_date("pickup_datetime").alias("pickup_date"))
     cohort = F.when(F.col("is_broadcast"), "broadcast").otherwise("non_broadcast")

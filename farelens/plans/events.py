@@ -182,11 +182,18 @@ def engagement_counts(tables: Tables, params: FareParams, facts: DataFrame, *mor
         "impressions", "opens", "rows", F.col("offers").isNotNull().alias("matched"))
 
 
-def classified_engagement(counts: DataFrame, *more: str) -> DataFrame:
-    """Engagement counts with their booking's ``is_broadcast`` flag and both driver
-    classes; every combination of the columns in ``more`` stands on its own."""
-    flagged = counts.withColumn("is_broadcast", F.max("matched").over(Window.partitionBy("booking_id", *more)))
-    return flagged.where(F.col("category").isNotNull()).drop("matched").withColumns({
+def is_broadcast(matched: str, *more: str) -> Column:
+    """Whether a row's booking is broadcast, for every combination of the columns in ``more``.
+
+    All rows of a booking meet in one task, so drivers are reduced to a few groups per
+    booking first, each with its largest ``matched``.
+    """
+    return F.max(matched).over(Window.partitionBy("booking_id", *more))
+
+
+def classified_engagement(counts: DataFrame) -> DataFrame:
+    """Engagement counts with both driver classes."""
+    return counts.withColumns({
         "exact_class": F.when(F.col("driver_id").isNotNull(),
                               classify_exact(F.col("impressions"), F.col("opens"), F.col("rows"))),
         "contains_class": F.when(F.col("driver_id").isNotNull(),
@@ -195,7 +202,7 @@ def classified_engagement(counts: DataFrame, *more: str) -> DataFrame:
 
 
 def driver_engagement(tables: Tables, params: FareParams, facts: DataFrame) -> DataFrame:
-    """One row per (booking, cohort, phase, eligibility group, driver).
+    """One row per (booking, phase, eligibility group, driver).
 
     The eligibility group is NULL for 'before' rows, whose reports do not
     split by it.  A NULL driver forms its own group so its events still
@@ -203,10 +210,8 @@ def driver_engagement(tables: Tables, params: FareParams, facts: DataFrame) -> D
     count each event once.
 
     The events are read and shuffled once: rows are first reduced per
-    (booking, phase, group, driver).  The broadcast flag is then the largest
-    ``matched`` over a booking's reduced rows, a window whose size is bounded by
-    the booking's drivers rather than its events, and the partitioning by booking
-    carries over to the reports' grouping.
+    (booking, phase, group, driver).  A booking is broadcast if any of its rows is
+    ``matched``, those without a phase included (see ``is_broadcast``).
     """
     return classified_engagement(engagement_counts(tables, params, facts))
 

@@ -107,7 +107,8 @@ def matched_broadcast_comparison(spark: SparkSession, base_dir: str, output_dir:
     facts = fare_facts(tables, params)
     after = F.when(F.col("category") == AFTER, F.col("driver_id"))
     cohorts = driver_engagement(tables, params, facts).groupBy("booking_id").agg(
-        F.first("is_broadcast").alias("is_broadcast"), F.count_distinct(after).alias("drivers"))
+        F.max("matched").alias("is_broadcast"), F.count_distinct(after).alias("drivers"), F.max("category").alias("phase"),
+    ).where(F.col("phase").isNotNull()).drop("phase")
     rows = cut_lineage(facts.join(cohorts, "booking_id").select(
         F.col("booking_id").alias("id"), "is_broadcast", "drivers", F.col("assigned_driver_id").isNotNull().alias("assigned"),
         "pickup_fare_added", "is_picknow", F.hour("pickup_datetime").alias("pickup_hour"),

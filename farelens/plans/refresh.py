@@ -122,7 +122,7 @@ def refresh_reports(tables: Tables, state_dir: str, params: FareParams, until: d
     if held is not None:
         held = held.join(visits, "booking_id", "left_semi")
         counts = fresh.unionByName(held)
-    engagement = cut_lineage(classified_engagement(_standing(counts, visits), DAY))
+    engagement = cut_lineage(classified_engagement(_standing(counts, visits)))
     last = None if held is None else cut_lineage(_latest(held))
     order = Window.partitionBy("booking_id").orderBy(DAY)
     visits = cut_lineage((visits if last is None else visits.union(last)).withColumn("next_day", F.lead(DAY).over(order)))

@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from farelens.functions.classify import BOTH, NONE, ONLY_DETAILS_OPEN, ONLY_IMPRESSION
 from farelens.functions.clock import format_seconds, round_half_even_2
+from farelens.operators.reduce import looked_up
 from farelens.params import DETAILS_OPEN, IMPRESSION, FareParams
 from farelens.plans.bookings import fare_facts, fare_keys
-from farelens.plans.events import AFTER, BEFORE, driver_engagement
+from farelens.plans.events import AFTER, BEFORE, driver_engagement, is_broadcast
 from farelens.sources.tables import Tables
 
 
@@ -95,9 +96,6 @@ def _check_event_names(params: FareParams, reserved: set[str]) -> None:
 def build_report(engagement: DataFrame, context: DataFrame, spec: ReportSpec, params: FareParams, *more: str) -> DataFrame:
     """One report from the per-driver engagement table, for every combination of
     the columns in ``more``, which come first."""
-    rows = engagement.where(
-        (F.col("is_broadcast") == F.lit(spec.broadcast)) & (F.col("category") == spec.category)
-    )
     names = params.event_names
     driver = F.col("driver_id")
     total = F.count(driver).alias("total_unique_drivers")
@@ -130,7 +128,11 @@ def build_report(engagement: DataFrame, context: DataFrame, spec: ReportSpec, pa
         ]
         measures = [total, *events, *classes]
     keys = [*more, *spec.keys]
-    out = rows.groupBy(*keys).agg(*measures)
+    # The flag needs all phases of a booking, by now a few rows.
+    groups = engagement.groupBy(*keys, F.col("category").alias("__phase")).agg(*measures, F.max("matched").alias("__matched"))
+    out = groups.withColumn("__broadcast", is_broadcast("__matched", *more)).where(
+        (F.col("__broadcast") == F.lit(spec.broadcast)) & (F.col("__phase") == spec.category)
+    ).drop("__phase", "__matched", "__broadcast")
     if spec.after:
         # Groups whose rows all have a NULL driver get no row.
         out = out.where(F.col("total_unique_drivers") > 0)
@@ -139,7 +141,7 @@ def build_report(engagement: DataFrame, context: DataFrame, spec: ReportSpec, pa
     metric_columns = [c for c in out.columns if c not in keys]
     fixed = set(metric_columns).difference(names) | set(CONTEXT_COLUMNS) | set(keys)
     _check_event_names(params, fixed)
-    return out.join(context, "booking_id", "left").select(*keys, *metric_columns, *CONTEXT_COLUMNS)
+    return out.join(looked_up(context), "booking_id", "left").select(*keys, *metric_columns, *CONTEXT_COLUMNS)
 
 
 def engagement_inputs(tables: Tables, params: FareParams) -> tuple[DataFrame, DataFrame]:

@@ -108,3 +108,19 @@ def test_events_are_not_sorted_to_find_their_bookings(spark, sf01, query):
 def test_events_and_offers_meet_without_sorting(spark, sf01, query):
     plan = _plan(query(spark, sf01))
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("query", [
+    report_previews,
+    report_non_broadcast_before,
+    report_broadcast_after,
+    report_non_broadcast_after,
+    before_after_engagement_delta,
+    cohort_comparison_summary,
+    cohort_difference_intervals,
+    booking_cohort_daily_trend,
+])
+def test_drivers_are_counted_before_a_booking_gathers_in_one_task(spark, sf01, query):
+    """One booking can draw a tenth of all events, from very many drivers."""
+    for below in _plan(query(spark, sf01)).split("Window [max(")[1:]:
+        assert below.index("Aggregate") < below.index("Join")
